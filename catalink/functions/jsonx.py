@@ -21,14 +21,14 @@ from catalink.functions.numbers import PADDED_DECIMAL_RE
 _SENTINEL = "⁣catalink-json-end⁣"
 
 
-def parse_whole(text: Column) -> Column:
-    """VARIANT of ``text`` when all of it is one JSON value, else null.
+def let(value: Column, body) -> Column:
+    """Bind ``value`` once and use it many times in ``body``.
 
-    A JSON ``null`` literal gives a variant null (not SQL NULL). Column form
-    for single use; jobs that read several fields use :func:`with_object`.
+    Written as a one-element ``transform``: the optimizer never copies the
+    bound expression into each use, so pushed-down filters stay small and
+    each parse runs once per evaluation.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SENTINEL}"]')))
-    return _unwrap(wrapped)
+    return F.transform(F.array(value), body).getItem(0)
 
 
 def _unwrap(wrapped: Column) -> Column:
@@ -37,19 +37,27 @@ def _unwrap(wrapped: Column) -> Column:
     return F.when(ok, F.variant_get(wrapped, "$[0]", "variant"))
 
 
-def json_kind(v: Column) -> Column:
-    """object, array, string, number, boolean or null for a parsed value."""
-    return kind_of_schema(F.schema_of_variant(v), v)
+def parse_whole(text: Column) -> Column:
+    """VARIANT of ``text`` when all of it is one JSON value, else null.
+
+    A JSON ``null`` literal gives a variant null (not SQL NULL).
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SENTINEL}"]')))
+    return let(wrapped, _unwrap)
 
 
-def kind_of_schema(t: Column, v: Column) -> Column:
-    return (F.when(v.isNull(), F.lit(None))
-            .when(t.startswith("OBJECT"), F.lit("object"))
-            .when(t.startswith("ARRAY"), F.lit("array"))
-            .when(t == "STRING", F.lit("string"))
-            .when(t == "BOOLEAN", F.lit("boolean"))
-            .when(t == "VOID", F.lit("null"))
-            .otherwise(F.lit("number")))
+def json_kind(v: Column) -> Column:
+    """object, array, string, number, boolean or null for a parsed value."""
+    def body(x):
+        t = F.schema_of_variant(x)
+        return (F.when(x.isNull(), F.lit(None))
+                .when(t.startswith("OBJECT"), F.lit("object"))
+                .when(t.startswith("ARRAY"), F.lit("array"))
+                .when(t == "STRING", F.lit("string"))
+                .when(t == "BOOLEAN", F.lit("boolean"))
+                .when(t == "VOID", F.lit("null"))
+                .otherwise(F.lit("number")))
+    return let(v, body)
 
 
 def is_object(v: Column) -> Column:
@@ -61,72 +69,88 @@ def repair_text(text: Column) -> Column:
     return F.regexp_replace(F.replace(text, F.lit('""'), F.lit('"')), '^"+|"+$', "")
 
 
-def with_object(df: DataFrame, text: str, prefix: str) -> DataFrame:
-    """Add ``{prefix}_state`` and ``{prefix}_obj``: the tolerant object parse.
+def lenient_object(text: Column) -> Column:
+    """struct(state, obj): the tolerant object parse of a text.
 
     state: empty (null text), parsed, not_object (valid non-object), repaired
     (an object once doubled quotes are undone and outer quotes stripped),
     failed. obj is the VARIANT object, ``{}`` unless parsed or repaired.
-    Each step is its own projection so that every parse runs once per row.
     """
-    t = F.col(text)
-    w, v1, k1, v2, k2 = (f"__{prefix}_{n}" for n in ("w", "v1", "k1", "v2", "k2"))
-    df = df.withColumn(w, F.try_parse_json(F.concat(F.lit("["), t, F.lit(f',"{_SENTINEL}"]'))))
-    df = df.withColumn(v1, _unwrap(F.col(w))).drop(w)
-    df = df.withColumn(k1, F.schema_of_variant(F.col(v1)))
-    needs_repair = F.col(v1).isNull() & t.isNotNull()
-    df = df.withColumn(v2, F.when(needs_repair, parse_whole(repair_text(t))))
-    df = df.withColumn(k2, F.schema_of_variant(F.col(v2)))
-    state = (F.when(t.isNull(), F.lit("empty"))
-             .when(F.col(k1).startswith("OBJECT"), F.lit("parsed"))
-             .when(F.col(v1).isNotNull(), F.lit("not_object"))
-             .when(F.coalesce(F.col(k2).startswith("OBJECT"), F.lit(False)), F.lit("repaired"))
-             .otherwise(F.lit("failed")))
-    df = df.withColumn(f"{prefix}_state", state)
-    obj = (F.when(F.col(f"{prefix}_state") == "parsed", F.col(v1))
-           .when(F.col(f"{prefix}_state") == "repaired", F.col(v2))
-           .otherwise(F.parse_json(F.lit("{}"))))
-    return df.withColumn(f"{prefix}_obj", obj).drop(v1, k1, v2, k2)
-
-
-def object_keys(obj: Column) -> Column:
-    """Sorted top-level keys of a VARIANT object."""
-    return F.array_sort(F.map_keys(F.try_variant_get(obj, "$", "map<string,variant>")))
+    def with_text(t):
+        def with_first(v1):
+            second = F.when(v1.isNull() & t.isNotNull(), parse_whole(repair_text(t)))
+
+            def with_second(v2):
+                state = (F.when(t.isNull(), F.lit("empty"))
+                         .when(is_object(v1), F.lit("parsed"))
+                         .when(v1.isNotNull(), F.lit("not_object"))
+                         .when(is_object(v2), F.lit("repaired"))
+                         .otherwise(F.lit("failed")))
+                obj = (F.when(is_object(v1), v1)
+                       .when(v1.isNull() & is_object(v2), v2)
+                       .otherwise(F.parse_json(F.lit("{}"))))
+                return F.struct(state.alias("state"), obj.alias("obj"))
+            return let(second, with_second)
+        return let(parse_whole(t), with_first)
+    return let(text, with_text)
 
 
-def field_text(obj: Column, key: str) -> Column:
-    """A field as text (null when absent or JSON null)."""
-    return F.try_variant_get(obj, f"$.{key}", "string")
+def with_object(df: DataFrame, text: str, prefix: str) -> DataFrame:
+    """Add ``{prefix}_state`` and ``{prefix}_obj`` (see :func:`lenient_object`)."""
+    tmp = f"__{prefix}_parse"
+    df = df.withColumn(tmp, lenient_object(F.col(text)))
+    return (df.withColumn(f"{prefix}_state", F.col(f"{tmp}.state"))
+              .withColumn(f"{prefix}_obj", F.col(f"{tmp}.obj"))
+              .drop(tmp))
 
 
 _NUMERIC_KINDS = ("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT")
 
 
-def with_coordinate(df: DataFrame, obj: str, key: str, bound: float, out: str) -> DataFrame:
-    """Add ``{out}`` (value) and ``{out}_state`` for a latitude/longitude field.
+def coordinate(obj: Column, key: str, bound: float) -> Column:
+    """struct(value, state) of a latitude or longitude field.
 
     The value is a JSON number, or a string holding a decimal number with
     optional surrounding blanks; it is kept only within [-bound, bound].
-    state: missing, not_number, out_of_range or ok.
+    state: missing (absent or JSON null), not_number, out_of_range or ok.
     """
-    raw, kind, num = f"__{out}_raw", f"__{out}_kind", f"__{out}_num"
-    df = df.withColumn(raw, F.variant_get(F.col(obj), f"$.{key}", "variant"))
-    df = df.withColumn(kind, F.schema_of_variant(F.col(raw)))
-    k = F.col(kind)
-    as_text = F.try_variant_get(F.col(raw), "$", "string")
-    numeric = (F.when(k.isin(*_NUMERIC_KINDS) | k.startswith("DECIMAL"),
-                      F.try_variant_get(F.col(raw), "$", "double"))
-               .when((k == "STRING") & as_text.rlike(PADDED_DECIMAL_RE),
-                     F.trim(as_text).try_cast("double")))
-    df = df.withColumn(num, numeric)
-    n = F.col(num)
-    state = (F.when(F.col(raw).isNull() | (k == "VOID"), F.lit("missing"))
-             .when(n.isNull() | F.isnan(n), F.lit("not_number"))
-             .when((n < -bound) | (n > bound), F.lit("out_of_range"))
-             .otherwise(F.lit("ok")))
-    df = df.withColumn(f"{out}_state", state)
-    df = df.withColumn(out, F.when(F.col(f"{out}_state") == "ok", n))
-    return df.drop(raw, kind, num)
+    def with_raw(raw):
+        def with_kind(k):
+            as_text = F.try_variant_get(raw, "$", "string")
+            numeric = (F.when(k.isin(*_NUMERIC_KINDS) | k.startswith("DECIMAL"),
+                              F.try_variant_get(raw, "$", "double"))
+                       .when((k == "STRING") & as_text.rlike(PADDED_DECIMAL_RE),
+                             F.trim(as_text).try_cast("double")))
+
+            def with_num(n):
+                state = (F.when(raw.isNull() | (k == "VOID"), F.lit("missing"))
+                         .when(n.isNull() | F.isnan(n), F.lit("not_number"))
+                         .when((n < -bound) | (n > bound), F.lit("out_of_range"))
+                         .otherwise(F.lit("ok")))
+                value = F.when(n.isNotNull() & ~F.isnan(n) & (n >= -bound) & (n <= bound), n)
+                return F.struct(value.alias("value"), state.alias("state"))
+            return let(numeric, with_num)
+        return let(F.schema_of_variant(raw), with_kind)
+    return let(F.variant_get(obj, f"$.{key}", "variant"), with_raw)
+
+
+def with_coordinate(df: DataFrame, obj: str, key: str, bound: float, out: str) -> DataFrame:
+    """Add ``{out}`` (value) and ``{out}_state`` (see :func:`coordinate`)."""
+    tmp = f"__{out}_coord"
+    df = df.withColumn(tmp, coordinate(F.col(obj), key, bound))
+    return (df.withColumn(out, F.col(f"{tmp}.value"))
+              .withColumn(f"{out}_state", F.col(f"{tmp}.state"))
+              .drop(tmp))
+
+
+def object_keys(obj: Column) -> Column:
+    """Sorted top-level keys of a VARIANT object."""
+    return F.array_sort(F.map_keys(F.try_variant_get(obj, "$", "map<string,variant>")))
+
+
+def field_text(obj: Column, key: str) -> Column:
+    """A field as text (null when absent or JSON null)."""
+    return F.try_variant_get(obj, f"$.{key}", "string")
 
 
 def strict_object_text(text: Column) -> Column:
