@@ -207,3 +207,8 @@ def sanitize_non_finite(text: Column) -> Column:
     """
     candidate = F.when(text.rlike("NaN|Infinity"), text)
     return _sanitize_udf(candidate)
+
+
+def strict_json_text(text: Column) -> Column:
+    """The text re-written as JSON when all of it is one JSON value, else null."""
+    return F.to_json(parse_whole(text))
