@@ -83,8 +83,10 @@ def with_cells(df: DataFrame, lat: str, lon: str, size_m: float, radius: float)
               .withColumn("_cz", F.floor(z / size_m)))
 
 
-_NEIGHBOURS = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz"))
-                        for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)])
+def neighbours():
+    """The 27 cell offsets of a cube grid cell and its neighbours."""
+    return F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz"))
+                     for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)])
 
 
 def radius_pairs(left: DataFrame, right: DataFrame, block: list[str], radius_m: float,
@@ -100,7 +102,7 @@ def radius_pairs(left: DataFrame, right: DataFrame, block: list[str], radius_m:
                     lat, lon, radius_m, earth_radius)
     rsel = right.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull())
     rc = with_cells(rsel, lat, lon, radius_m, earth_radius)
-    rc = (rc.select("*", F.explode(_NEIGHBOURS).alias("_d"))
+    rc = (rc.select("*", F.explode(neighbours()).alias("_d"))
             .select(*[F.col(c).alias(f"r_{c}") for c in rsel.columns],
                     (F.col("_cx") + F.col("_d.dx")).alias("_cx"),
                     (F.col("_cy") + F.col("_d.dy")).alias("_cy"),
