@@ -40,18 +40,26 @@ def with_grams(df: DataFrame, key: str = "key") -> DataFrame:
     return df.withColumn("grams", trigram_array(F.col(key)))
 
 
-def similar_keys(left: DataFrame, right: DataFrame | None, block: list[str], pct: int) -> DataFrame:
+def similar_keys(left: DataFrame, right: DataFrame | None, block: list[str], pct: int,
+                 work: str | None = None) -> DataFrame:
     """Pairs of keys in the same block whose trigram similarity is >= pct %.
 
     ``left``/``right`` hold ``block`` columns and ``key``; duplicates are
     fine. With ``right=None`` the left keys are paired with each other
     (unordered pairs reported both ways, no self pairs). Returns block
     columns, ``key_l``, ``key_r``, ``shared``, ``union``, ``similarity``.
-    Empty keys have no trigrams and pair with nothing.
+    Empty keys have no trigrams and pair with nothing. With ``work`` the
+    distinct keys are written there once, since every step reads them.
     """
-    lk = with_grams(left.select(*block, "key").distinct()).filter(F.size("grams") > 0)
-    rk = lk if right is None else with_grams(right.select(*block, "key").distinct()) \
-        .filter(F.size("grams") > 0)
+    def keys(df, name):
+        k = with_grams(df.select(*block, "key").distinct()).filter(F.size("grams") > 0)
+        if work is None:
+            return k
+        path = f"{work}/{name}"
+        k.write.mode("overwrite").parquet(path)
+        return k.sparkSession.read.parquet(path)
+    lk = keys(left, "keys_l")
+    rk = lk if right is None else keys(right, "keys_r")
     sides = lk.select("grams") if right is None else lk.select("grams").unionByName(rk.select("grams"))
     freq = (sides.select(F.explode("grams").alias("gram"))
                  .groupBy("gram").agg(F.count("*").alias("df")))

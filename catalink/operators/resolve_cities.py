@@ -55,7 +55,7 @@ def resolve(rows: DataFrame, stored: DataFrame | None, work: str,
     spark = rows.sparkSession
     strict = cfg.strict
     never_match_empty = cfg.empty_key == "never_match"
-    rows = rows.select("ord", "key", "state_code", "country_code")
+    rows = rounds._save(rows.select("ord", "key", "state_code", "country_code"), f"{work}/rows")
     if stored is None:
         stored = spark.createDataFrame([], rows.schema)
     stored = stored.select("ord", "key", "state_code", "country_code")
@@ -74,7 +74,7 @@ def resolve(rows: DataFrame, stored: DataFrame | None, work: str,
     all_ne = ne_nodes.unionByName(st_nodes.filter(F.col("key") != ""))
 
     # -- edges between non-empty key nodes ---------------------------------------
-    pairs = similar_keys(all_ne, None, ["country_code"], cfg.similarity_pct)
+    pairs = similar_keys(all_ne, None, ["country_code"], cfg.similarity_pct, work)
     ident = (all_ne.select("country_code", "key").distinct()
              .select("country_code", F.col("key").alias("key_l"), F.col("key").alias("key_r"),
                      F.lit(1.0).alias("similarity")))

@@ -1,4 +1,4 @@
-"""Row contracts of city and hotel records. A failing row is set apart with
+"""Record rules of city and hotel rows. A failing row is set apart with
 its reasons; it never stops the job."""
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def _len_over(col: Column, hi: int) -> Column:
 
 
 def validate_cities(clean: DataFrame) -> DataFrame:
-    """City contract over clean city rows; keeps ``file_id`` when present."""
+    """City record rules over clean city rows; keeps ``file_id`` when present."""
     city_name = utrim(F.coalesce(F.col("city_name"), F.col("name")))
     country = F.upper(utrim(F.col("country_code")))
     state = blank_to_null(F.upper(utrim(F.col("state_code"))))
@@ -60,7 +60,7 @@ CITY_VALID_COLUMNS = ["msg_seq", "supplier_name", "supplier_id", "supplier_city_
 
 
 def validate_hotels(clean: DataFrame) -> DataFrame:
-    """Hotel contract, star bound and storage widths over clean hotel rows.
+    """Hotel record rules, star bound and storage widths over clean hotel rows.
 
     Carries the clean coordinates, street and postal code along for the
     resolving jobs.

@@ -18,8 +18,7 @@ def city_rows(spark: SparkSession, root: str, cfg: MatchConfig = DEFAULT) -> Dat
 
 def resolve_city_feed(spark: SparkSession, root: str, cfg: MatchConfig = DEFAULT,
                       job: str = "resolve-cities") -> DataFrame:
-    rows = city_rows(spark, root, cfg)
-    out = rc.resolve(rows, None, new_run_dir(spark, job), cfg)
+    out = rc.resolve(city_rows(spark, root, cfg), None, new_run_dir(spark, job), cfg)
     return out.select(F.col("ord").alias("msg_seq"), F.col("founder_ord").alias("founder_seq"),
                       "is_new", "confidence_score")
 

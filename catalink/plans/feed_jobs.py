@@ -179,13 +179,13 @@ def rebuild_address(spark: SparkSession, root: str) -> DataFrame:
 # -- validation -----------------------------------------------------------------
 
 def validate_cities(spark: SparkSession, root: str) -> DataFrame:
-    """Clean city rows checked against the city contract."""
+    """Clean city rows checked against the city record rules."""
     return validate.validate_cities(clean.clean_cities(city_messages(spark, root))) \
         .select(*validate.CITY_VALID_COLUMNS)
 
 
 def validate_hotels(spark: SparkSession, root: str) -> DataFrame:
-    """Clean hotel rows checked against the hotel contract."""
+    """Clean hotel rows checked against the hotel record rules."""
     return validate.validate_hotels(clean.clean_hotels(hotel_messages(spark, root))) \
         .select(*validate.HOTEL_VALID_COLUMNS)
 

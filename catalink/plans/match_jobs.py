@@ -15,7 +15,8 @@ from catalink.operators import blocking
 from catalink.operators.clean import clean_hotels
 from catalink.operators.scoring import score_pairs
 from catalink.plans.inputs import valid_cities, valid_hotels
-from catalink.sources.tables import city_messages, hotel_messages, read_table
+from catalink.operators.rounds import _save
+from catalink.sources.tables import city_messages, hotel_messages, new_run_dir, read_table
 
 
 def _catalog_cities(spark, root):
@@ -52,7 +53,9 @@ def city_exact_state(spark: SparkSession, root: str) -> DataFrame:
 def _row_key_candidates(rows: DataFrame, masters: DataFrame, block: list[str], pct: int) -> DataFrame:
     """(row columns, master columns, similarity) for master keys similar to
     the row key, through a similarity join on distinct keys."""
-    pairs = blocking.similar_keys(rows, masters, block, pct)
+    work = new_run_dir(rows.sparkSession, "key-candidates")
+    rows = _save(rows, f"{work}/rows")
+    pairs = blocking.similar_keys(rows, masters, block, pct, work)
     return (rows.join(pairs.withColumnRenamed("key_l", "key"), [*block, "key"])
                 .join(masters.withColumnRenamed("key", "key_r"), [*block, "key_r"]))
 
@@ -74,8 +77,9 @@ def city_fuzzy_match(spark: SparkSession, root: str) -> DataFrame:
 # -- hotel candidates -------------------------------------------------------------
 
 def _hotel_rows(spark, root):
-    return valid_hotels(spark, root).select(
+    rows = valid_hotels(spark, root).select(
         "msg_seq", "key", "name", "street", "country_code", "city_code", "latitude", "longitude")
+    return _save(rows, f"{new_run_dir(spark, 'hotel-rows')}/rows")
 
 
 def _hotel_masters(spark, root):
