@@ -12,9 +12,8 @@ group is everything that links reach.
   longest common prefix, and each text with the region's first one, are
   candidates. A pair at similarity 0.75 misses all regions about once in 50,000.
 * Candidates are confirmed on the full sets. Where a region still holds several
-  groups afterwards, it is searched in full depth: signatures of different
-  groups are compared within the region and likely links confirmed, until no
-  region has an untested likely link.
+  groups afterwards, it is searched in full depth: the signatures of its
+  different groups are compared, and every likely link is confirmed.
 
 Results for special rows: texts without words have an empty set and stay alone;
 texts under five words are one shingle; null keys are not supported. Repeated
@@ -44,6 +43,7 @@ REGION_BITS = 24        # key bits left out of a region: the last three values
 #: Pairs are confirmed from this many equal signature values on. At similarity 0.75, 48 are
 #: expected and fewer than 29 come about once in ten million pairs.
 LIKELY_VALUES = 29
+PROBABLE_VALUES = 50
 
 _ODD = mix(np.arange(1, VALUES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _FLIP = mix(np.arange(1001, VALUES + 1001, dtype=np.uint64)).astype(np.uint32)
@@ -161,8 +161,8 @@ def _across(frame: pd.DataFrame) -> pd.DataFrame:
 
 
 def _one_each(pairs: DataFrame) -> DataFrame:
-    """Per text the likeliest pair to a smaller id: enough to join most groups at once."""
-    return pairs.groupBy("b").agg(F.max_by("a", F.struct("same", -F.col("a"))).alias("a")).select("a", "b")
+    """Per text its smallest probable partner: enough to join most groups at once."""
+    return pairs.groupBy("b").agg(F.max_by("a", F.struct(F.col("same") >= PROBABLE_VALUES, -F.col("a"))).alias("a")).select("a", "b")
 
 
 def _labels(ids: DataFrame, links: DataFrame) -> DataFrame:
@@ -181,18 +181,14 @@ def _groups(texts: DataFrame, signatures: DataFrame) -> DataFrame:
     pairs = near.union(regions.select(F.col("id").alias("b"), F.col("first").alias("a"))).filter("a <> b").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     pending = stored(_likely(pairs, members), "minhash-pairs")
-    ids, tested, labels = members.select("id"), None, None
-    searched = False
-    while True:
-        if pending.isEmpty():
-            if searched:
-                break
-            pending, searched = _deep(regions, members, labels, tested), True
-            continue
-        links = _confirmed(_one_each(pending), bodies)
-        tested = links if tested is None else tested.union(links)
-        labels = _labels(ids, tested)
-        pending = _untested(pending, tested, labels)
+    ids = members.select("id")
+    tested = _confirmed(_one_each(pending), bodies)
+    labels = _labels(ids, tested)
+    for search in (lambda: pending, lambda: _deep(regions, members, labels)):
+        left = _untested(search(), tested, labels)
+        if not left.isEmpty():
+            tested = tested.union(_confirmed(left, bodies))
+            labels = _labels(ids, tested)
     return labels
 
 
@@ -204,13 +200,12 @@ def _untested(pairs: DataFrame, tested: DataFrame, labels: DataFrame) -> DataFra
                   .filter("la <> lb").select("a", "b", "same"), "minhash-pending")
 
 
-def _deep(regions: DataFrame, members: DataFrame, labels: DataFrame, tested: DataFrame) -> DataFrame:
+def _deep(regions: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
     """Likely links left in regions that still hold several groups."""
     rows = regions.select("id", "region").join(labels, "id")
     mixed = rows.groupBy("region").agg(F.count("*").alias("n"), F.min("label").alias("x"), F.max("label").alias("y"))
-    found = (rows.join(mixed.filter("n > 2 and x <> y").select("region"), "region").join(members.select("id", "signature"), "id")
+    return (rows.join(mixed.filter("n > 2 and x <> y").select("region"), "region").join(members.select("id", "signature"), "id")
              .groupBy("region").applyInPandas(_across, "a long, b long, same int").distinct())
-    return _untested(found, tested, labels)
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
