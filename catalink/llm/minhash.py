@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalink.llm.graph import components
@@ -43,7 +43,6 @@ REGION_BITS = 24        # key bits left out of a region: the last three values
 #: Pairs are confirmed from this many equal signature values on. At similarity 0.75, 48 are
 #: expected and fewer than 29 come about once in ten million pairs.
 LIKELY_VALUES = 29
-PROBABLE_VALUES = 50
 
 _ODD = mix(np.arange(1, VALUES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _FLIP = mix(np.arange(1001, VALUES + 1001, dtype=np.uint64)).astype(np.uint32)
@@ -106,28 +105,27 @@ def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _regions(signatures: DataFrame) -> DataFrame:
-    """Members of every region with two texts or more: id, region, key."""
+    """Members of every region with two texts or more: id, key, region, first (its smallest id)."""
     rows = signatures.select("id", "signature").mapInArrow(_forest, "id long, tree long, key long").select(
         "id", "key", F.xxhash64("tree", F.shiftright("key", REGION_BITS)).alias("region"))
-    crowded = rows.groupBy("region").agg(F.count("*").alias("n"), F.min("id").alias("first")).filter("n > 1")
-    return rows.join(crowded, "region").select("id", "key", "region", "first")
+    region = Window.partitionBy("region")
+    return (rows.withColumn("n", F.count("*").over(region)).withColumn("first", F.min("id").over(region))
+            .filter("n > 1").drop("n"))
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs whose signatures make a link likely; count their equal values."""
+    """Keep the pairs whose signatures make a link likely."""
     for batch in batches:
         if batch.num_rows:
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, VALUES) for c in ("s", "r_s"))
-            same = (a == b).sum(axis=1)
-            yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(same.astype(np.int32))],
-                                  ["a", "b", "same"]).filter(pa.array(same >= LIKELY_VALUES))
+            yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(axis=1) >= LIKELY_VALUES))
 
 
 def _likely(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     left = signatures.select(F.col("id").alias("a"), F.col("signature").alias("s"))
     right = signatures.select(F.col("id").alias("b"), F.col("signature").alias("r_s"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "s", "r_s").mapInArrow(
-        _alike, "a long, b long, same int")
+        _alike, "a long, b long")
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,13 +154,8 @@ def _across(frame: pd.DataFrame) -> pd.DataFrame:
     for i in np.flatnonzero(~largest):  # the largest group needs no comparison within itself
         same = (values == values[i]).sum(axis=1)
         hits = np.flatnonzero((same >= LIKELY_VALUES) & (labels != labels[i]) & (largest | (ids > ids[i])))
-        found += [(min(ids[i], ids[j]), max(ids[i], ids[j]), int(same[j])) for j in hits]
-    return pd.DataFrame(found, columns=["a", "b", "same"])
-
-
-def _one_each(pairs: DataFrame) -> DataFrame:
-    """Per text its smallest probable partner: enough to join most groups at once."""
-    return pairs.groupBy("b").agg(F.max_by("a", F.struct(F.col("same") >= PROBABLE_VALUES, -F.col("a"))).alias("a")).select("a", "b")
+        found += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in hits]
+    return pd.DataFrame(found, columns=["a", "b"])
 
 
 def _labels(ids: DataFrame, links: DataFrame) -> DataFrame:
@@ -172,40 +165,48 @@ def _labels(ids: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _groups(texts: DataFrame, signatures: DataFrame) -> DataFrame:
-    """id, label of all representatives."""
+    """id, label of all representatives that share a region with another."""
     regions = stored(_regions(signatures), "minhash-regions")
     members = stored(signatures.join(regions.select("id").distinct(), "id", "left_semi"), "minhash-members")
     bodies = stored(texts.join(members.select("id"), "id", "left_semi"), "minhash-texts")
-    order = "region order by key, id"
-    near = regions.selectExpr("id as b", f"lag(id) over (partition by {order}) as a").filter("a is not null")
-    pairs = near.union(regions.select(F.col("id").alias("b"), F.col("first").alias("a"))).filter("a <> b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    pending = stored(_likely(pairs, members), "minhash-pairs")
     ids = members.select("id")
-    tested = _confirmed(_one_each(pending), bodies)
-    labels = _labels(ids, tested)
-    for search in (lambda: pending, lambda: _deep(regions, members, labels)):
-        left = _untested(search(), tested, labels)
-        if not left.isEmpty():
-            tested = tested.union(_confirmed(left, bodies))
-            labels = _labels(ids, tested)
+    labels = ids.withColumn("label", F.col("id"))
+    tested = None
+    for search in (_leaders, _neighbours, _rest):
+        pairs = search(regions, members, labels)
+        if tested is not None:
+            pairs = pairs.join(tested.select("a", "b"), ["a", "b"], "left_anti")
+        links = _confirmed(pairs, bodies)
+        tested = links if tested is None else tested.union(links)
+        labels = _labels(ids, tested)
     return labels
 
 
-def _untested(pairs: DataFrame, tested: DataFrame, labels: DataFrame) -> DataFrame:
-    """The pairs between different groups that have not been confirmed or refuted."""
-    return stored(pairs.join(tested.select("a", "b"), ["a", "b"], "left_anti")
-                  .join(labels.select(F.col("id").alias("a"), F.col("label").alias("la")), "a")
-                  .join(labels.select(F.col("id").alias("b"), F.col("label").alias("lb")), "b")
-                  .filter("la <> lb").select("a", "b", "same"), "minhash-pending")
+def _leaders(regions: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each text with the smallest id of all its regions: enough to join most groups at once."""
+    pairs = regions.groupBy(F.col("id").alias("b")).agg(F.min("first").alias("a")).filter("a < b")
+    return _likely(pairs, members)
+
+
+def _neighbours(regions: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Neighbours by common prefix, and a region's first text, where their groups still differ."""
+    whole = Window.partitionBy("region")
+    me = F.struct("id", "label")
+    rows = (regions.join(labels, "id")
+            .withColumn("near", F.array(F.lag(me).over(whole.orderBy("key", "id")), F.min(me).over(whole)))
+            .withColumn("near", F.filter("near", lambda x: x["label"] != F.col("label"))).filter(F.size("near") > 0))
+    pairs = rows.select("id", F.explode("near").alias("x")).select(
+        F.least("id", "x.id").alias("a"), F.greatest("id", "x.id").alias("b")).distinct()
+    return _likely(pairs, members)
 
 
-def _deep(regions: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Likely links left in regions that still hold several groups."""
+def _rest(regions: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
+    """All likely links left in regions that still hold several groups."""
     rows = regions.select("id", "region").join(labels, "id")
     mixed = rows.groupBy("region").agg(F.count("*").alias("n"), F.min("label").alias("x"), F.max("label").alias("y"))
-    return (rows.join(mixed.filter("n > 2 and x <> y").select("region"), "region").join(members.select("id", "signature"), "id")
-             .groupBy("region").applyInPandas(_across, "a long, b long, same int").distinct())
+    return (rows.join(mixed.filter("n > 2 and x <> y").select("region"), "region")
+            .join(members.select("id", "signature"), "id")
+            .groupBy("region").applyInPandas(_across, "a long, b long").distinct())
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
