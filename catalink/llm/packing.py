@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 LONGEST = 2048      # tokens of the largest sequences; a power of two
 END = 1             # token id that closes a document
-MOST_WORDS = 400_000    # words whose ids a worker remembers
+MOST_WORDS = 1_200_000    # words whose ids a worker remembers
 
 
 @cache
