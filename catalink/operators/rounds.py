@@ -26,7 +26,7 @@ def _save(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def leaders(nodes: DataFrame, edges: DataFrame, work: str, max_rounds: int = 100000) -> DataFrame:
+def leaders(nodes: DataFrame, edges: DataFrame, work: str) -> DataFrame:
     """Decide founders.
 
     ``nodes``: ``node`` (long, unique) and ``fixed`` (true for nodes that
@@ -64,8 +64,6 @@ def leaders(nodes: DataFrame, edges: DataFrame, work: str, max_rounds: int = 100
         new_founders = winners
         if undecided.isEmpty():
             break
-        if r >= max_rounds:
-            raise RuntimeError("leader rounds did not converge")
     parts = [spark.read.parquet(p).withColumn("founder", F.lit(flag)) for p, flag in decided_paths]
     out = parts[0]
     for p in parts[1:]:

@@ -1,10 +1,11 @@
 """Catalog state on shared storage, published atomically.
 
 Every table is a folder of per-version parts ``{table}/v={n}``. A load or a
-micro-batch writes its parts for version *n*, then swaps the ``_CURRENT``
-pointer file, which lists the committed versions. Readers read committed
+micro-batch writes its parts for version *n*, then adds a pointer file
+``_published/{n}.json``, which lists the committed versions; the highest one
+counts, and no pointer is ever replaced. Readers read committed
 parts only, so a unit of work is visible whole or not at all; a unit that
-failed before the swap is rewritten in place when it is retried.
+failed before that is rewritten in place when it is retried.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catalink.sources.tables import exists, read_text, write_text
+from catalink.sources.tables import exists, last_file, read_text, write_text
 
 
 class CatalogStore:
@@ -21,14 +22,13 @@ class CatalogStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    @property
-    def pointer(self) -> str:
-        return f"{self.root}/_CURRENT"
+    def _pointer(self, version: int) -> str:
+        return f"{self.root}/_published/{version:012d}.json"
 
     def current(self) -> dict | None:
         """{'versions': [...], 'batch': last applied batch id}, or None."""
-        text = read_text(self.spark, self.pointer)
-        return None if text is None else json.loads(text)
+        last = last_file(self.spark, f"{self.root}/_published", ".json")
+        return None if last is None else json.loads(read_text(self.spark, last))
 
     def applied(self, batch: int) -> bool:
         cur = self.current()
@@ -46,12 +46,12 @@ class CatalogStore:
         return self.spark.read.parquet(*paths)
 
     def publish(self, tables: dict[str, DataFrame], batch: int | None = None) -> int:
-        """Append one part per table as the next version, then swap the pointer."""
+        """Append one part per table as the next version, then add its pointer."""
         cur = self.current() or {"versions": [], "batch": None}
         version = (max(cur["versions"]) + 1) if cur["versions"] else 1
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={version}")
         state = {"versions": cur["versions"] + [version],
                  "batch": batch if batch is not None else cur.get("batch")}
-        write_text(self.spark, self.pointer, json.dumps(state))
+        write_text(self.spark, self._pointer(version), json.dumps(state))
         return version

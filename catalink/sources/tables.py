@@ -29,6 +29,8 @@ def city_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hotel_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The hotel feed. Addresses may repeat a JSON key; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return messages(read_table(spark, root, "hotel_feed_raw"))
 
 
@@ -53,15 +55,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/catalink/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file system path of ``path``, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
@@ -71,7 +64,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: write aside, then rename."""
+    """Write a new small text file atomically: write aside, then rename. An existing one is an error."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     target = jvm.org.apache.hadoop.fs.Path(path)
@@ -80,9 +73,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    if fs.exists(target) or not fs.rename(tmp, target):
+        raise FileExistsError(path)
+
+
+def last_file(spark: SparkSession, folder: str, suffix: str) -> str | None:
+    """The file of a folder that is last by name among those with this suffix, None without any."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    names = [f.getPath().toString() for f in fs.listStatus(path)]
+    return max((n for n in names if n.endswith(suffix)), default=None)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
