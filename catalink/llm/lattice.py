@@ -5,7 +5,12 @@ unigram scores, and the probability of a word is the sum over all its spellings
 of the product of their scores, found by a forward recursion over the word's
 bytes in log space. A text's probability is the product over its words and its
 end. The vocabulary is used as it is; only the scores of its pieces are fitted
-to the corpus, by expectation-maximisation over all training words.
+to the corpus, by expectation-maximisation over all distinct training words.
+
+A training word is also a piece of its own, which spans it whole. Its score is
+its discounted share of the training words, and what the discounts free goes to
+the spellings in smaller pieces. Known words thus keep their frequency, and
+unknown ones get the probability of their parts.
 
 * Every distinct word is counted and scored once, so the work in Python grows
   with the vocabulary of the corpus and not with its length.
@@ -36,7 +41,9 @@ from catalink.llm.tables import stored
 from catalink.llm.words import words_of
 
 FREQUENT = 50_000
-PASSES = 2              # of expectation-maximisation
+PASSES = 1              # of expectation-maximisation
+RELEARN = 3_000         # words between a task's updates of its own scores
+DISCOUNT = 0.5          # taken off each word's count
 SMOOTHING = 0.1         # count that every piece has beforehand
 LONGEST_PIECE = 16      # bytes
 END = ""                # stands for the end of a text among words
@@ -93,8 +100,8 @@ def word_score(word: bytes, pieces: Pieces, scores: list[float]) -> float:
     return _forward(_arcs(word, pieces), len(word) + 1, scores)[-1]
 
 
-def _uses(word: bytes, count: int, pieces: Pieces, scores: list[float], uses: np.ndarray) -> None:
-    """Add how often each piece is expected in ``count`` occurrences of a word."""
+def _uses(word: bytes, pieces: Pieces, scores: list[float], uses: np.ndarray) -> None:
+    """Add how often each piece is expected in a word."""
     arcs, n = _arcs(word, pieces), len(word) + 1
     forward = _forward(arcs, n, scores)
     backward = [-math.inf] * n + [0.0]
@@ -104,7 +111,7 @@ def _uses(word: bytes, count: int, pieces: Pieces, scores: list[float], uses: np
             x, y = y, x
         backward[a] = y + math.log1p(math.exp(x - y)) if x > -math.inf else y
     for a, b, p in arcs:
-        uses[p] += count * math.exp(min(0.0, forward[a] + scores[p] + backward[b] - forward[n]))
+        uses[p] += math.exp(min(0.0, forward[a] + scores[p] + backward[b] - forward[n]))
 
 
 def fitted(words: DataFrame, pieces: Pieces) -> np.ndarray:
@@ -117,16 +124,18 @@ def fitted(words: DataFrame, pieces: Pieces) -> np.ndarray:
         def expect(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             own, now = sent.value
             uses = np.zeros(len(own) + 1)
-            for frame in frames:
-                for word, c in zip(frame["word"], frame["c"]):
-                    if word == END:
-                        uses[-1] += c
-                    else:
-                        _uses(word.encode(), c, own, now, uses)
+            for seen, word in enumerate(word for frame in frames for word in frame["word"]):
+                if seen % RELEARN == RELEARN - 1:
+                    # What the task has learned so far already helps it to spell the next words.
+                    now = np.log((uses + SMOOTHING) / (uses + SMOOTHING).sum()).tolist()
+                if word == END:
+                    uses[-1] += 1
+                else:
+                    _uses(word.encode(), own, now, uses)
             used = np.flatnonzero(uses)
             yield pd.DataFrame({"piece": used, "uses": uses[used]})
 
-        totals = words.filter("c > 0").mapInPandas(expect, "piece long, uses double").groupBy("piece").agg(F.sum("uses").alias("uses"))
+        totals = words.filter("c > 0").select("word").mapInPandas(expect, "piece long, uses double").groupBy("piece").agg(F.sum("uses").alias("uses"))
         found = np.full(len(scores), SMOOTHING)
         for row in totals.collect():  # at most one row per piece
             found[row["piece"]] += row["uses"]
@@ -163,7 +172,13 @@ def scored(docs: DataFrame, vocabulary_file: str, key: str = "doc_id", text: str
                 (scores[-1] if w == END else word_score(w.encode(), own, scores)) / math.log(10) for w in words], pa.float64()))
 
     base = F.log10((F.col("c") + 0.5) / (total + 0.5 * (distinct + 1)))
-    rated = stored(counted.mapInArrow(rate, "word string, c long, n long, score double").withColumn("base", base), "lattice-scores")
+    spelled = counted.mapInArrow(rate, "word string, c long, n long, score double").withColumn("base", base)
+    if total:
+        freed = DISCOUNT * distinct / total
+        whole = F.greatest(F.col("c") - DISCOUNT, F.lit(0.0)) / total
+        spelled = spelled.withColumn("score", F.when(F.col("c") == 0, F.col("score") + math.log10(freed)).otherwise(
+            F.log10(whole + freed * F.pow(F.lit(10.0), "score"))))
+    rated = stored(spelled, "lattice-scores")
     frequent = {r["word"]: (r["c"] > 0, r["base"], r["score"])
                 for r in rated.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()}
     return _summed(texts, rated, docs.sparkSession.sparkContext.broadcast(frequent)).select(
