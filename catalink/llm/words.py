@@ -68,6 +68,16 @@ class Words:
     hashes: np.ndarray  # one 64-bit fingerprint per word
     text: np.ndarray    # per word: its text, counted from the slice's first
     bounds: np.ndarray  # per text: index of its first word; one more at the end
+    chunk: np.ndarray   # the slice's bytes
+    starts: np.ndarray  # per word: where it begins in them
+
+    def spelled(self, which: np.ndarray) -> list[bytes]:
+        """The bytes of the words with these indices."""
+        blanks = np.append(np.flatnonzero(_BLANK[self.chunk]), len(self.chunk))
+        begins = self.starts[which]
+        ends = np.minimum(blanks[np.searchsorted(blanks, begins)], np.append(self.starts, len(self.chunk))[which + 1])
+        raw = self.chunk.tobytes()
+        return [raw[a:b] for a, b in zip(begins.tolist(), ends.tolist())]
 
 
 def fingerprints(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
@@ -103,7 +113,7 @@ def fingerprints(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
         else:
             hashes = np.zeros(0, np.uint64)
         bounds = np.searchsorted(starts, cuts, "left")
-        yield Words(first, hashes, np.repeat(np.arange(last - first), np.diff(bounds)), bounds)
+        yield Words(first, hashes, np.repeat(np.arange(last - first), np.diff(bounds)), bounds, chunk, starts)
         first = last
 
 

@@ -135,10 +135,14 @@ def test_search_equals_brute_force(spark):
 
 def test_lattice_sums_over_all_spellings():
     pieces = {b" ": 0, b"a": 1, b"b": 2, b" a": 3, b"ab": 4}
-    scores = [math.log(p) for p in (0.3, 0.2, 0.2, 0.2, 0.1)]
+    scores = np.log([0.3, 0.2, 0.2, 0.2, 0.1, 1e-9])
     # " ab" is " "+"a"+"b", " a"+"b" or " "+"ab".
     expected = 0.3 * 0.2 * 0.2 + 0.2 * 0.2 + 0.3 * 0.1
-    assert math.isclose(lattice.word_score(b"ab", pieces, scores), math.log(expected))
+    tables = lattice.piece_tables(pieces)
+    found = {int(i): x for at, own in lattice.lattices([b"ab", b"a", b"ab"], tables, scores) for i, x in zip(at, own.totals())}
+    assert found == pytest.approx({0: math.log(expected), 1: math.log(0.3 * 0.2 + 0.2), 2: math.log(expected)})
+    uses = lattice.Lattice([b"ab"], tables, scores).uses(len(scores))
+    assert uses[:5] == pytest.approx(np.array([0.012 + 0.03, 0.012, 0.012 + 0.04, 0.04, 0.03]) / expected)
 
 
 def test_scores_of_texts(spark):
