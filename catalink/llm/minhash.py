@@ -11,9 +11,12 @@ group is everything that links reach.
 * Texts whose keys agree in the first five values form a region. Neighbours by
   longest common prefix, and each text with the region's first one, are
   candidates. A pair at similarity 0.75 misses all regions about once in 50,000.
-* Candidates are confirmed on the full sets. Where a region still holds several
-  groups afterwards, it is searched in full depth: the signatures of its
-  different groups are compared, and every likely link is confirmed.
+* Candidates whose sketches make a link likely are confirmed on the full sets.
+  A sketch takes the least shingle of each of 512 value ranges, so it tells
+  similar texts apart more sharply than a signature; only texts that share a
+  region get one. Where a region still holds several groups afterwards, it is
+  searched in full depth: the sketches of its different groups are compared,
+  and every likely link is confirmed.
 
 Results for special rows: texts without words have an empty set and stay alone;
 texts under five words are one shingle; null keys are not supported. Repeated
@@ -31,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalink.llm.graph import components
-from catalink.llm.tables import stored
+from catalink.llm.tables import dealt, stored
 from catalink.llm.words import Words, fingerprints, mix, runs
 
 SHINGLE = 5
@@ -40,12 +43,15 @@ VALUES = 64             # MinHash values of a signature
 ORDERS = 40             # sorted orders of a signature
 KEY_VALUES = 8          # values in a key, one byte each
 REGION_BITS = 24        # key bits left out of a region: the last three values
-#: Pairs are confirmed from this many equal signature values on. At similarity 0.75, 48 are
-#: expected and fewer than 29 come about once in ten million pairs.
-LIKELY_VALUES = 29
+RANGES = 512            # value ranges of a sketch
+#: Pairs are confirmed from this share of equal ranges on, among those that either text fills.
+#: At similarity 0.75 the share has that mean and a deviation of 0.019 at most, so a linked
+#: pair falls short about once in a hundred million times.
+LIKELY_SHARE = 0.64
 
 _ODD = mix(np.arange(1, VALUES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _FLIP = mix(np.arange(1001, VALUES + 1001, dtype=np.uint64)).astype(np.uint32)
+_LOW_ENDS = np.arange(RANGES, dtype=np.uint64) << np.uint64(64 - RANGES.bit_length() + 1)
 _ORDER = np.stack([np.random.default_rng(7 + t).permutation(VALUES)[:KEY_VALUES] for t in range(ORDERS)])
 
 
@@ -113,19 +119,39 @@ def _regions(signatures: DataFrame) -> DataFrame:
             .filter("n > 1").drop("n"))
 
 
-def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs whose signatures make a link likely."""
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """The least shingle in each value range of a sorted set, one byte each; 0 where a range is empty."""
+    ends = np.append(np.searchsorted(shingles, _LOW_ENDS), len(shingles))
+    filled = ends[:-1] < ends[1:]
+    out = np.zeros(RANGES, np.uint8)
+    out[filled] = 1 + shingles[ends[:-1][filled]] % np.uint64(255)
+    return out
+
+
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch([batch.column("id"), pa.array([_sketch(s).tobytes() for s in _sets(batch.column("text"))],
+                                                            pa.binary())], ["id", "sketch"])
+
+
+def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the sketches in the rows of ``a`` and ``b`` make a link likely."""
+    return ((a == b) & (a > 0)).sum(axis=1) >= LIKELY_SHARE * ((a | b) > 0).sum(axis=1)
+
+
+def _keep_alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, VALUES) for c in ("s", "r_s"))
-            yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(axis=1) >= LIKELY_VALUES))
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, RANGES) for c in ("s", "r_s"))
+            yield batch.select(["a", "b"]).filter(pa.array(_alike(a, b)))
 
 
-def _likely(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
-    left = signatures.select(F.col("id").alias("a"), F.col("signature").alias("s"))
-    right = signatures.select(F.col("id").alias("b"), F.col("signature").alias("r_s"))
+def _likely(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs whose sketches make a link likely."""
+    left = members.select(F.col("id").alias("a"), F.col("sketch").alias("s"))
+    right = members.select(F.col("id").alias("b"), F.col("sketch").alias("r_s"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "s", "r_s").mapInArrow(
-        _alike, "a long, b long")
+        _keep_alike, "a long, b long")
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,19 +167,19 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs with ``linked``: whether their full sets are similar enough."""
     left = texts.select(F.col("id").alias("a"), "text")
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("r_text"))
-    return stored(pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "text", "r_text")
+    return stored(dealt(pairs.select("a", "b"), "a").join(left, "a").join(right, "b").select("a", "b", "text", "r_text")
                   .mapInArrow(_confirm, "a long, b long, linked boolean"), "minhash-links")
 
 
 def _across(frame: pd.DataFrame) -> pd.DataFrame:
     """Likely links between different groups of one region."""
     frame = frame.drop_duplicates("id").sort_values("label")
-    values = np.frombuffer(b"".join(frame["signature"]), np.uint8).reshape(-1, VALUES)
+    values = np.frombuffer(b"".join(frame["sketch"]), np.uint8).reshape(-1, RANGES)
     ids, labels, found = frame["id"].to_numpy(), frame["label"].to_numpy(), []
     largest = labels == pd.Series(labels).mode()[0]
     for i in np.flatnonzero(~largest):  # the largest group needs no comparison within itself
-        same = (values == values[i]).sum(axis=1)
-        hits = np.flatnonzero((same >= LIKELY_VALUES) & (labels != labels[i]) & (largest | (ids > ids[i])))
+        others = np.flatnonzero((labels != labels[i]) & (largest | (ids > ids[i])))
+        hits = others[_alike(values[others], values[i])]
         found += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in hits]
     return pd.DataFrame(found, columns=["a", "b"])
 
@@ -167,8 +193,8 @@ def _labels(ids: DataFrame, links: DataFrame) -> DataFrame:
 def _groups(texts: DataFrame, signatures: DataFrame) -> DataFrame:
     """id, label of all representatives that share a region with another."""
     regions = stored(_regions(signatures), "minhash-regions")
-    members = stored(signatures.join(regions.select("id").distinct(), "id", "left_semi"), "minhash-members")
-    bodies = stored(texts.join(members.select("id"), "id", "left_semi"), "minhash-texts")
+    bodies = stored(texts.join(regions.select("id").distinct(), "id", "left_semi"), "minhash-texts")
+    members = stored(bodies.mapInArrow(_sketches, "id long, sketch binary").dropDuplicates(["id"]), "minhash-members")
     ids = members.select("id")
     labels = ids.withColumn("label", F.col("id"))
     tested = None
@@ -204,9 +230,8 @@ def _rest(regions: DataFrame, members: DataFrame, labels: DataFrame) -> DataFram
     """All likely links left in regions that still hold several groups."""
     rows = regions.select("id", "region").join(labels, "id")
     mixed = rows.groupBy("region").agg(F.count("*").alias("n"), F.min("label").alias("x"), F.max("label").alias("y"))
-    return (rows.join(mixed.filter("n > 2 and x <> y").select("region"), "region")
-            .join(members.select("id", "signature"), "id")
-            .groupBy("region").applyInPandas(_across, "a long, b long").distinct())
+    rows = rows.join(mixed.filter("n > 2 and x <> y").select("region"), "region").join(members, "id")
+    return (dealt(rows, "region").groupBy("region").applyInPandas(_across, "a long, b long").distinct())
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

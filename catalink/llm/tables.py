@@ -19,6 +19,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def dealt(df: DataFrame, key: str) -> DataFrame:
+    """``df`` dealt over all shuffle partitions by ``key``, for steps that compute much on few bytes.
+
+    Spark would merge such small partitions and leave the work to one task.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, or ``name`` with underscores where ``df`` has that column already."""
     taken = {c.lower() for c in df.columns}
