@@ -134,9 +134,14 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                             pa.binary())], ["id", "sketch"])
 
 
+def _ones(flags: np.ndarray) -> np.ndarray:
+    """The number of true values in every row; counts eight at once."""
+    return np.bitwise_count(flags.view(np.uint64)).sum(axis=1, dtype=np.int64)
+
+
 def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether the sketches in the rows of ``a`` and ``b`` make a link likely."""
-    return ((a == b) & (a > 0)).sum(axis=1) >= LIKELY_SHARE * ((a | b) > 0).sum(axis=1)
+    return _ones((a == b) & (a > 0)) >= LIKELY_SHARE * _ones((a | b) > 0)
 
 
 def _keep_alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,6 +236,7 @@ def _rest(regions: DataFrame, members: DataFrame, labels: DataFrame) -> DataFram
     rows = regions.select("id", "region").join(labels, "id")
     mixed = rows.groupBy("region").agg(F.count("*").alias("n"), F.min("label").alias("x"), F.max("label").alias("y"))
     rows = rows.join(mixed.filter("n > 2 and x <> y").select("region"), "region").join(members, "id")
+    rows = rows.withColumn("region", F.xxhash64("region"))  # a new key, as Spark skips dealing by one that the join has dealt by
     return (dealt(rows, "region").groupBy("region").applyInPandas(_across, "a long, b long").distinct())
 
 
