@@ -311,46 +311,3 @@ def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
             row("hotel", hmsgs, p["hotels"], p["hotel_result"])]
     return spark.createDataFrame(rows, "entity string, messages bigint, dropped bigint, errors bigint, "
                                        "new bigint, matched bigint")
-
-
-# -- incremental loads --------------------------------------------------------------------
-
-def incremental_city_load(spark: SparkSession, root: str) -> DataFrame:
-    """The city feed against the stored catalog: stored masters precede every
-    feed row, stored supplier keys win."""
-    work = new_run_dir(spark, "incremental-city-load")
-    cities = city_inputs(city_messages(spark, root), work).filter("valid")
-    cat = read_table(spark, root, "catalog_cities")
-    stored = cat.select(rc.stored_ord(F.col("id")).alias("ord"), F.col("normalized_name").alias("key"),
-                        "state_code", "country_code")
-    resolved = resolve_city_sequence(cities, None, stored, work)
-    keys = read_table(spark, root, "catalog_city_links").select("supplier_name", "supplier_city_id")
-    res = cities.join(resolved, "ord")
-    out = first_wins(res, "supplier_city_id", keys)
-    is_stored = F.col("founder_ord") < 0
-    return out.select(
-        "msg_seq",
-        F.when(is_stored, F.col("founder_ord") - F.lit(rc.STORED_OFFSET)).alias("catalog_id"),
-        F.when(~is_stored, F.col("founder_ord")).alias("founder_seq"),
-        "is_new", "confidence_score", "stored")
-
-
-def incremental_hotel_load(spark: SparkSession, root: str) -> DataFrame:
-    """Hotel feed against the stored catalog: stored masters match first,
-    stored supplier keys win."""
-    work = new_run_dir(spark, "incremental-hotel-load")
-    hotels = hotel_inputs(hotel_messages(spark, root), work).filter("valid")
-    cat = read_table(spark, root, "catalog_hotels")
-    stored = cat.select(rc.stored_ord(F.col("id")).alias("ord"), "country_code",
-                        F.col("normalized_name").alias("key"), "name", "street", "latitude",
-                        "longitude", "city_code")
-    res = _save(rh.resolve(hotels.select(*rh.NODE_COLUMNS), stored, f"{work}/hotels"),
-                f"{work}/hotel_resolved")
-    keys = read_table(spark, root, "catalog_hotel_links").select("supplier_name", "supplier_hotel_id")
-    out = first_wins(hotels.join(res, "ord"), "supplier_hotel_id", keys)
-    is_stored = F.col("founder_ord") < 0
-    return out.select(
-        "msg_seq",
-        F.when(is_stored, F.col("founder_ord") - F.lit(rc.STORED_OFFSET)).alias("catalog_id"),
-        F.when(~is_stored, F.col("founder_ord")).alias("founder_seq"),
-        "is_new", "confidence_score", "stored")
