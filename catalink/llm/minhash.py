@@ -5,12 +5,13 @@ are linked when their sets have a Jaccard similarity of 0.75 or more, and a
 group is everything that links reach.
 
 * Texts with the same set share one representative; only representatives go on.
-* Each representative gets a 64-value MinHash signature. The forest keeps 40
-  orders of those values. A text's key in an order is its first eight values,
-  one byte each, so that sorting by key puts similar texts side by side.
-* Texts whose keys agree in the first five values form a region. Neighbours by
-  longest common prefix, and each text with the region's first one, are
-  candidates. A pair at similarity 0.75 misses all regions about once in 50,000.
+* Each representative gets a signature of 200 MinHash values. The forest keeps
+  40 sorted orders. A text's key in an order is eight of its values, one byte
+  each, so that sorting by key puts similar texts side by side.
+* Texts whose keys agree in the first five values form a region. No two orders
+  share any of these five, so their misses are independent: a pair at similarity
+  0.75 misses all regions about once in 50,000. Neighbours by longest common
+  prefix, and each text with the region's first one, are candidates.
 * Candidates whose sketches make a link likely are confirmed on the full sets.
   A sketch takes the least shingle of each of 512 value ranges, so it tells
   similar texts apart more sharply than a signature; only texts that share a
@@ -39,10 +40,11 @@ from catalink.llm.words import Words, fingerprints, mix, runs
 
 SHINGLE = 5
 SIMILAR = 75            # percent of the union that the intersection must reach
-VALUES = 64             # MinHash values of a signature
 ORDERS = 40             # sorted orders of a signature
 KEY_VALUES = 8          # values in a key, one byte each
-REGION_BITS = 24        # key bits left out of a region: the last three values
+REGION_VALUES = 5       # values of a key that texts of one region share
+REGION_BITS = 8 * (KEY_VALUES - REGION_VALUES)  # key bits left out of a region
+VALUES = ORDERS * REGION_VALUES                 # MinHash values of a signature
 RANGES = 512            # value ranges of a sketch
 #: Pairs are confirmed from this share of equal ranges on, among those that either text fills.
 #: At similarity 0.75 the share has that mean and a deviation of 0.019 at most, so a linked
@@ -52,7 +54,8 @@ LIKELY_SHARE = 0.64
 _ODD = mix(np.arange(1, VALUES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _FLIP = mix(np.arange(1001, VALUES + 1001, dtype=np.uint64)).astype(np.uint32)
 _LOW_ENDS = np.arange(RANGES, dtype=np.uint64) << np.uint64(64 - RANGES.bit_length() + 1)
-_ORDER = np.stack([np.random.default_rng(7 + t).permutation(VALUES)[:KEY_VALUES] for t in range(ORDERS)])
+#: Every order has region values of its own; those that only sort within a region are the next order's.
+_ORDER = (np.arange(ORDERS)[:, None] * REGION_VALUES + np.arange(KEY_VALUES)) % VALUES
 
 
 def _shingles(words: Words, i: int, grams: np.ndarray) -> np.ndarray:

@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from catalink.llm import minhash, quality, repeats
@@ -116,3 +118,17 @@ def test_groups_meet_through_chains(spark):
     for r in found:
         sizes[r.n_shingles] += 1
     assert sizes == {196: 15}
+
+
+def test_pairs_near_the_threshold_share_a_region():
+    """Made-up shingle sets at similarity 0.75: of 8,000 pairs, hardly any may miss all orders."""
+    rng, missed = np.random.default_rng(3), 0
+    for _ in range(8):
+        signatures = []
+        for _ in range(1000):
+            s = rng.integers(0, 1 << 64, 140, np.uint64)  # 105 shared, and 35 that one of the two has besides
+            signatures += [minhash._signature(s[:105]).tobytes(), minhash._signature(s).tobytes()]
+        batch = pa.record_batch([pa.array(range(2000), pa.int64()), pa.array(signatures, pa.binary())], ["id", "signature"])
+        keys = next(minhash._forest([batch])).column("key").to_numpy().reshape(1000, 2, minhash.ORDERS) >> minhash.REGION_BITS
+        missed += int((keys[:, 0] != keys[:, 1]).all(axis=1).sum())
+    assert missed <= 2
