@@ -201,8 +201,8 @@ def _labels(ids: DataFrame, links: DataFrame) -> DataFrame:
 def _groups(texts: DataFrame, signatures: DataFrame) -> DataFrame:
     """id, label of all representatives that share a region with another."""
     regions = stored(_regions(signatures), "minhash-regions")
-    bodies = stored(texts.join(regions.select("id").distinct(), "id", "left_semi"), "minhash-texts")
-    members = stored(bodies.mapInArrow(_sketches, "id long, sketch binary").dropDuplicates(["id"]), "minhash-members")
+    bodies = stored(texts.join(regions.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "minhash-texts")
+    members = stored(bodies.mapInArrow(_sketches, "id long, sketch binary"), "minhash-members")
     ids = members.select("id")
     labels = ids.withColumn("label", F.col("id"))
     tested = None
@@ -257,6 +257,6 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` with the smallest key of their group, columns unchanged."""
+    """One row of ``docs`` for each group, with the group's smallest key; columns unchanged."""
     kept = near_duplicates(docs, key, text).filter("kept").select(F.col(key).alias("kept_id"))
-    return docs.join(kept, F.col(key) == F.col("kept_id"), "left_semi")
+    return docs.join(kept, F.col(key) == F.col("kept_id"), "left_semi").dropDuplicates([key])

@@ -74,36 +74,46 @@ def _time(share: Column, slope: Column) -> Column:
     return F.when(slope == 0, share).otherwise((root - (1 - slope)) / (2 * slope))
 
 
-def planned(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """Per row: key, size, source_size, target, taken (words), copies and positions (one per copy)."""
-    rows = stored(docs.select(F.col(key).alias("id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
-                  .withColumn("spot", F.xxhash64("id", F.lit(SEED)))
-                  .withColumn("slice", F.shiftright("spot", 64 - SLICE_BITS)), "mixture-sizes")
+def _sized(docs: DataFrame, key: str, text: str, source: str, *more: Column) -> DataFrame:
+    """id, source (in a struct, so that nulls meet), size and place in the random order of every row, and ``more``."""
+    return (docs.select(F.col(key).alias("id"), F.struct(F.col(source).alias("name")).alias("source"),
+                        word_count(F.col(text)).alias("size"), *more)
+            .withColumn("spot", F.xxhash64("id", F.lit(SEED)))
+            .withColumn("slice", F.shiftright("spot", 64 - SLICE_BITS)))
+
+
+def _placed(rows: DataFrame) -> DataFrame:
+    """Sized rows with source_size, target, copies and positions; all other columns stay."""
     slices = rows.groupBy("source", "slice").agg(F.sum("size").alias("words"))
     ordered = Window.partitionBy("source").orderBy("slice")
-    starts = slices.withColumn("before", F.sum("words").over(ordered) - F.col("words")).select(
-        F.struct("source").alias("s"), F.col("slice").alias("at"), "before")
-    goals = targets(slices.groupBy("source").agg(F.sum("words").alias("source_size"))).withColumnRenamed("source", "name")
-    starts = starts.join(goals, starts["s.source"].eqNullSafe(goals["name"])).drop("name")
-    line = Window.partitionBy("source", "slice").orderBy("spot", "id")
-    placed = (rows.join(starts, rows["source"].eqNullSafe(starts["s.source"]) & (rows["slice"] == starts["at"]))
+    starts = slices.withColumn("before", F.sum("words").over(ordered) - F.col("words")).select("source", "slice", "before")
+    goals = targets(slices.groupBy(F.col("source.name").alias("source")).agg(F.sum("words").alias("source_size")))
+    starts = starts.join(goals.withColumn("source", F.struct(F.col("source").alias("name"))), "source")
+    # Row by row, as repeated rows share one spot and still take up a length each.
+    line = Window.partitionBy("source", "slice").orderBy("spot", "id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    placed = (rows.join(starts, ["source", "slice"])
               .withColumn("middle", F.col("before") + F.sum("size").over(line) - F.col("size") / 2))
     laps = F.floor(F.col("target") / F.col("source_size"))
     rest = F.col("target") - laps * F.col("source_size")
     copies = F.when(F.col("size") == 0, 0).otherwise(laps + F.when(F.col("middle") < rest, 1).otherwise(0)).cast("int")
     positions = F.transform(F.sequence(F.lit(0), F.col("copies") - 1), lambda lap: _time(
         F.least((lap * F.col("source_size") + F.col("middle")) / F.col("target"), F.lit(1.0)), F.col("slope")))
-    return placed.withColumn("copies", copies).select(
-        F.col("id").alias(key), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies",
-        F.when(F.col("copies") > 0, positions).otherwise(F.array().cast("array<double>")).alias("positions"))
+    return placed.withColumn("copies", copies).withColumn(
+        "positions", F.when(F.col("copies") > 0, positions).otherwise(F.array().cast("array<double>")))
+
+
+def planned(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """Per row: key, size, source_size, target, taken (words), copies and positions (one per copy)."""
+    return _placed(stored(_sized(docs, key, text, source), "mixture-sizes")).select(
+        F.col("id").alias(key), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
+        "copies", "positions")
 
 
 def mixed(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The mixture in training order: rows of ``docs``, one per copy, range-sorted by position.
 
-    Keys must be unique; a document taken twice appears twice.
+    A document taken twice appears twice. Rows carry their columns along, so repeated keys do not multiply.
     """
-    plan = planned(docs, key, text, source).select(F.col(key).alias("mixed_id"), F.explode("positions").alias("mixed_at"))
-    order = ["mixed_at", "mixed_id"]
-    return (docs.join(plan, F.col(key) == F.col("mixed_id")).repartitionByRange(*order)
-            .sortWithinPartitions(*order).select(*docs.columns))
+    copies = _placed(_sized(docs, key, text, source, F.struct("*").alias("row"))).select(
+        "row", "id", F.explode("positions").alias("at"))
+    return copies.repartitionByRange("at", "id").sortWithinPartitions("at", "id").select("row.*")

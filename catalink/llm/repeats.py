@@ -29,8 +29,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from catalink.llm.tables import stored
 from catalink.llm.words import BLANKS, fingerprints, mix, runs
@@ -142,8 +143,9 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cleared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Take the covered words out of each text; separators go with the word before them."""
+    """Take the covered words out of each text; separators go with the word before them. Other columns stay."""
     for batch in batches:
+        others = [c for c in batch.schema.names if c not in ("text", "spans")]
         texts, removed, n_words, digests, cores = [], [], [], [], batch.column("text").to_pylist()
         for text, spans in zip(cores, batch.column("spans").to_pylist()):
             raw = (text or "").encode()
@@ -158,9 +160,9 @@ def _cleared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             removed.append(len(words) - len(kept))
             digests.append(hashlib.sha256(b" ".join(kept)).hexdigest())
             texts.append(text if len(kept) == len(words) else _joined(raw, words, keep))
-        yield pa.record_batch([batch.column("id"), pa.array(n_words, pa.int64()), pa.array(removed, pa.int64()),
+        yield pa.record_batch([*(batch.column(c) for c in others), pa.array(n_words, pa.int64()), pa.array(removed, pa.int64()),
                                pa.array(digests, pa.string()), pa.array(texts, pa.string())],
-                              ["id", "n_words", "n_removed", "kept_sha256", "kept_text"])
+                              [*others, "n_words", "n_removed", "kept_sha256", "kept_text"])
 
 
 def _joined(raw: bytes, words: list[bytes], keep: np.ndarray) -> str:
@@ -194,9 +196,23 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     return found.filter("repeated").select("id", "start", "windows").union(late)
 
 
+def _with_cleared(docs: DataFrame, key: str, text: str, *more: Column) -> DataFrame:
+    """Per row: id, ``more``, n_words, n_removed, kept_sha256 and kept_text."""
+    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"), *more)
+    spans = repeated_spans(rows.select("id", "text")).groupBy("id").agg(
+        F.collect_list(F.struct("start", "windows")).alias("spans"))
+    schema = StructType(rows.drop("text").schema.fields).add("n_words", "long").add("n_removed", "long").add(
+        "kept_sha256", "string").add("kept_text", "string")
+    return rows.join(spans, "id", "left").mapInArrow(_cleared, schema)
+
+
 def cleared(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: key, n_words, n_removed, kept_sha256 (of the kept words joined by a space) and kept_text."""
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    spans = repeated_spans(texts).groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
-    return texts.join(spans, "id", "left").select("id", "text", "spans").mapInArrow(
-        _cleared, "id long, n_words long, n_removed long, kept_sha256 string, kept_text string").withColumnRenamed("id", key)
+    return _with_cleared(docs, key, text).withColumnRenamed("id", key)
+
+
+def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` with what is left of their text; those with no words left go, other columns stay."""
+    others = F.struct(*(F.col(c) for c in docs.columns if c != text)).alias("row")
+    return _with_cleared(docs, key, text, others).filter("n_words > n_removed").select(
+        *(F.col("kept_text").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))

@@ -27,10 +27,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one holds; those with no words left go."""
-    left = repeats.cleared(docs).select(F.col("doc_id").alias("id"), "kept_text", "n_words", "n_removed")
-    return (docs.join(left, F.col("doc_id") == F.col("id")).filter("n_words > n_removed")
-            .withColumns({"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast(docs.schema["n_chars"].dataType)})
-            .select(docs.columns))
+    return repeats.without_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
