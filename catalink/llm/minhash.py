@@ -16,8 +16,12 @@ group is everything that links reach.
   A sketch takes the least shingle of each of 512 value ranges, so it tells
   similar texts apart more sharply than a signature; only texts that share a
   region get one. Where a region still holds several groups afterwards, it is
-  searched in full depth: the sketches of its different groups are compared,
-  and every likely link is confirmed.
+  searched in full: the sketches of its different groups are compared, and every
+  likely link is confirmed.
+* That search leaves out pairs that cannot be linked. Shingles that no other text
+  has count against a link; of two linked texts, at least one shares six sevenths
+  of its shingles with others. Only such texts are compared with the rest of
+  their region, in blocks of bounded size that are dealt over all tasks.
 
 Results for special rows: texts without words have an empty set and stay alone;
 texts under five words are one shingle; null keys are not supported. Repeated
@@ -31,7 +35,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalink.llm.graph import components
@@ -50,6 +54,8 @@ RANGES = 512            # value ranges of a sketch
 #: At similarity 0.75 the share has that mean and a deviation of 0.019 at most, so a linked
 #: pair falls short about once in a hundred million times.
 LIKELY_SHARE = 0.64
+BLOCK_TEXTS = 2048      # texts on each side of a block, about
+ALL_SIDE, NEAR_SIDE, BOTH_SIDES = 0, 1, 2
 
 _ODD = mix(np.arange(1, VALUES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _FLIP = mix(np.arange(1001, VALUES + 1001, dtype=np.uint64)).astype(np.uint32)
@@ -133,8 +139,12 @@ def _sketch(shingles: np.ndarray) -> np.ndarray:
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.record_batch([batch.column("id"), pa.array([_sketch(s).tobytes() for s in _sets(batch.column("text"))],
-                                                            pa.binary())], ["id", "sketch"])
+        sizes, sketches = [], []
+        for s in _sets(batch.column("text")):
+            sizes.append(len(s))
+            sketches.append(_sketch(s).tobytes())
+        yield pa.record_batch([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary())],
+                              ["id", "n_shingles", "sketch"])
 
 
 def _ones(flags: np.ndarray) -> np.ndarray:
@@ -179,17 +189,47 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                   .mapInArrow(_confirm, "a long, b long, linked boolean"), "minhash-links")
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i, s in zip(batch.column("id").to_pylist(), _sets(batch.column("text"))):
+            yield pa.record_batch([pa.array(s.view(np.int64)), pa.array(np.full(len(s), i))], ["shingle", "id"])
+
+
+def _shared(members: DataFrame, bodies: DataFrame) -> DataFrame:
+    """``members`` with ``shared``, how many of a text's shingles any other of ``bodies`` has, and ``near``.
+
+    Two texts have at most the smaller ``shared`` in common. Where both lack ``near``, that is
+    too little for a link, so of two linked texts at least one is ``near``.
+    """
+    own = (bodies.select("id", "text").mapInArrow(_shingle_rows, "shingle long, id long").groupBy("shingle")
+           .agg(F.count("*").alias("n"), F.min("id").alias("id")).filter("n = 1").groupBy("id").agg(F.count("*").alias("own")))
+    shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
+    return members.join(own, "id", "left").withColumn("shared", shared).drop("own").withColumn(
+        "near", (100 + SIMILAR) * F.col("shared") >= 2 * SIMILAR * F.col("n_shingles"))
+
+
 def _across(frame: pd.DataFrame) -> pd.DataFrame:
-    """Likely links between different groups of one region."""
-    frame = frame.drop_duplicates("id").sort_values("label")
+    """Likely links between the different groups of a block: its near texts against all.
+
+    A pair that shares several regions is reported in the least of them only.
+    """
     values = np.frombuffer(b"".join(frame["sketch"]), np.uint8).reshape(-1, RANGES)
-    ids, labels, found = frame["id"].to_numpy(), frame["label"].to_numpy(), []
-    largest = labels == pd.Series(labels).mode()[0]
-    for i in np.flatnonzero(~largest):  # the largest group needs no comparison within itself
-        others = np.flatnonzero((labels != labels[i]) & (largest | (ids > ids[i])))
-        hits = others[_alike(values[others], values[i])]
-        found += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in hits]
-    return pd.DataFrame(found, columns=["a", "b"])
+    ids, labels, near, size, shared, side = (frame[c].to_numpy() for c in ("id", "label", "near", "n_shingles", "shared", "side"))
+    ours, others = np.flatnonzero(side != ALL_SIDE), np.flatnonzero(side != NEAR_SIDE)
+    region, regions = frame["region"].to_numpy(), [set(x.tolist()) for x in frame["regions"]]
+    found = [np.zeros((0, 2), np.int64)]
+    for k in range(0, len(ours), 256):
+        a, b = ours[k:k + 256, None], others[None, :]
+        open_ = (labels[a] != labels[b]) & (~near[b] | (ids[b] > ids[a]))  # two near texts meet twice
+        open_ &= (100 + SIMILAR) * np.minimum(shared[a], shared[b]) >= SIMILAR * (size[a] + size[b])
+        i, j = np.nonzero(open_)
+        i, j = a[i, 0], others[j]
+        for p in range(0, len(i), 1 << 14):
+            x, y = i[p:p + (1 << 14)], j[p:p + (1 << 14)]
+            hit = _alike(values[x], values[y]) & (region[x] == region[y])
+            hit[hit] = [min(regions[s] & regions[r]) == region[s] for s, r in zip(x[hit].tolist(), y[hit].tolist())]
+            found.append(np.sort(np.stack([ids[x[hit]], ids[y[hit]]], axis=1), axis=1))
+    return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
 
 def _labels(ids: DataFrame, links: DataFrame) -> DataFrame:
@@ -202,12 +242,12 @@ def _groups(texts: DataFrame, signatures: DataFrame) -> DataFrame:
     """id, label of all representatives that share a region with another."""
     regions = stored(_regions(signatures), "minhash-regions")
     bodies = stored(texts.join(regions.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "minhash-texts")
-    members = stored(bodies.mapInArrow(_sketches, "id long, sketch binary"), "minhash-members")
+    members = stored(bodies.mapInArrow(_sketches, "id long, n_shingles long, sketch binary"), "minhash-members")
     ids = members.select("id")
     labels = ids.withColumn("label", F.col("id"))
     tested = None
     for search in (_leaders, _neighbours, _rest):
-        pairs = search(regions, members, labels)
+        pairs = search(regions, members, labels, bodies)
         if tested is not None:
             pairs = pairs.join(tested.select("a", "b"), ["a", "b"], "left_anti")
         links = _confirmed(pairs, bodies)
@@ -216,13 +256,13 @@ def _groups(texts: DataFrame, signatures: DataFrame) -> DataFrame:
     return labels
 
 
-def _leaders(regions: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
+def _leaders(regions: DataFrame, members: DataFrame, labels: DataFrame, bodies: DataFrame) -> DataFrame:
     """Each text with the smallest id of all its regions: enough to join most groups at once."""
     pairs = regions.groupBy(F.col("id").alias("b")).agg(F.min("first").alias("a")).filter("a < b")
     return _likely(pairs, members)
 
 
-def _neighbours(regions: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
+def _neighbours(regions: DataFrame, members: DataFrame, labels: DataFrame, bodies: DataFrame) -> DataFrame:
     """Neighbours by common prefix, and a region's first text, where their groups still differ."""
     whole = Window.partitionBy("region")
     me = F.struct("id", "label")
@@ -234,13 +274,38 @@ def _neighbours(regions: DataFrame, members: DataFrame, labels: DataFrame) -> Da
     return _likely(pairs, members)
 
 
-def _rest(regions: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
+def _rest(regions: DataFrame, members: DataFrame, labels: DataFrame, bodies: DataFrame) -> DataFrame:
     """All likely links left in regions that still hold several groups."""
     rows = regions.select("id", "region").join(labels, "id")
     mixed = rows.groupBy("region").agg(F.count("*").alias("n"), F.min("label").alias("x"), F.max("label").alias("y"))
-    rows = rows.join(mixed.filter("n > 2 and x <> y").select("region"), "region").join(members, "id")
-    rows = rows.withColumn("region", F.xxhash64("region"))  # a new key, as Spark skips dealing by one that the join has dealt by
-    return (dealt(rows, "region").groupBy("region").applyInPandas(_across, "a long, b long").distinct())
+    rows = stored(rows.join(mixed.filter("n > 2 and x <> y").select("region"), "region"), "minhash-mixed")
+    ids = rows.groupBy("id").agg(F.collect_set("region").alias("regions"))
+    marked = stored(_shared(members.join(ids, "id"), bodies.join(ids, "id", "left_semi")), "minhash-shared")
+    return _blocks(rows, marked).groupBy("block").applyInPandas(_across, "a long, b long").distinct()
+
+
+def _blocks(rows: DataFrame, marked: DataFrame) -> DataFrame:
+    """The texts of each region in blocks: a part of its near texts, and a part of all its texts.
+
+    Together the blocks of a region hold every pair with a near text; ``side`` tells the parts apart.
+    """
+    near = rows.join(marked.select("id", "near"), "id")
+    parts = near.groupBy("region").agg(
+        F.ceil(F.count("*") / BLOCK_TEXTS).alias("all_parts"), F.ceil(F.count_if("near") / BLOCK_TEXTS).alias("near_parts"))
+    near = near.join(parts.filter("near_parts > 0"), "region")
+    spot, whole = F.xxhash64("id", F.lit(5)), F.col("all_parts") == 1
+    def part(n: str) -> Column:
+        return F.array(F.pmod(spot, n))
+    def every(n: str) -> Column:
+        return F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    def placed(some: DataFrame, x: Column, y: Column, side: Column) -> DataFrame:
+        return (some.select("id", "label", "region", side.alias("side"), x.alias("x"), F.explode(y).alias("y"))
+                .select("id", "label", "side", "region", F.explode("x").alias("x"), "y")
+                .select("id", "label", "side", "region", F.xxhash64("region", "x", "y").alias("block")))
+    # In a region of one block, a near text stands for both sides.
+    rows = placed(near, part("all_parts"), every("near_parts"), F.when(whole & F.col("near"), BOTH_SIDES).otherwise(ALL_SIDE)).union(
+        placed(near.filter(F.col("near") & ~whole), every("all_parts"), part("near_parts"), F.lit(NEAR_SIDE)))
+    return dealt(rows.join(marked, "id"), "block")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -132,3 +132,27 @@ def test_pairs_near_the_threshold_share_a_region():
         keys = next(minhash._forest([batch])).column("key").to_numpy().reshape(1000, 2, minhash.ORDERS) >> minhash.REGION_BITS
         missed += int((keys[:, 0] != keys[:, 1]).all(axis=1).sum())
     assert missed <= 2
+
+
+def test_texts_from_one_form_are_not_all_paired(spark, monkeypatch):
+    """Made-up letters of one form, each with words of its own, stay just under the threshold."""
+    form = " ".join(f"w{k}" for k in range(170))
+    rows = [(i, form + "".join(f" own{i}x{k}" for k in range(29)), "en", "s", "", 0) for i in range(120)]
+    confirm, pairs = minhash._confirmed, []
+    monkeypatch.setattr(minhash, "_confirmed", lambda some, texts: pairs.append(confirm(some, texts)) or pairs[-1])
+    found = minhash.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert all(r.kept for r in found) and len(found) == len(rows)
+    assert pairs[-1].count() == 0
+
+
+def test_blocks_of_a_large_region_hold_every_pair_with_a_near_text(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_TEXTS", 10)
+    near = {i for i in range(100) if i % 3 == 0}
+    rows = spark.createDataFrame([(i, 7, i) for i in range(100)], "id long, region long, label long")
+    marked = spark.createDataFrame([(i, 100, bytearray(b"\1" * minhash.RANGES), 100 if i in near else 86, i in near, [7]) for i in range(100)],
+                                   "id long, n_shingles long, sketch binary, shared long, near boolean, regions array<long>")
+    blocks = minhash._blocks(rows, marked)
+    sizes = [r["count"] for r in blocks.groupBy("block").count().collect()]
+    assert len(sizes) > 10 and max(sizes) < 50
+    found = blocks.groupBy("block").applyInPandas(minhash._across, "a long, b long").collect()
+    assert sorted((r.a, r.b) for r in found) == [(a, b) for a in range(100) for b in range(a + 1, 100) if a in near or b in near]
