@@ -11,6 +11,8 @@ largest inner product with a query is the least distance to it.
   distance to the parent known, the triangle inequality bounds a node from below
   before its own distance is computed; nodes that cannot hold one of the k best
   are never looked into.
+* Queries search at once, each along its own path; those that look into the same
+  page are compared with it by one matrix product.
 * Each block answers all queries; the k best of all blocks are merged.
 
 Vectors are integers after scaling by 64, and scores are exact integer inner
@@ -28,9 +30,6 @@ result. Ids must be unique.
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -39,55 +38,94 @@ from pyspark.sql import functions as F
 from catalink.llm.tables import stored
 
 SCALE = 64
-PAGE = 64               # vectors or nodes of a page
+PAGE = 256              # vectors or nodes of a page
 BLOCK_VECTORS = 20_000  # distinct vectors of a block, about
-QUERY_CHUNK = 2_000     # queries that a task answers at once
+QUERY_CHUNK = 10_000    # queries that a task answers at once
 MARGIN = 1e-6           # of the longest vector's length, for rounding
 
 
 class Tree:
-    """An M-tree over integer vectors, one array per level, from the leaves up."""
+    """An M-tree over integer vectors.
+
+    Nodes are numbered from the leaves up, the root last. Each has a routing vector,
+    a covering radius, its members (vectors in a leaf, nodes above) and their
+    distances to the routing vector.
+    """
 
     def __init__(self, vectors: np.ndarray, longest: float):
         norms = (vectors.astype(np.float64) ** 2).sum(axis=1)
         self.lifted = np.column_stack([vectors, np.sqrt(np.maximum(longest ** 2 - norms, 0))])
-        self.pages = _pages(self.lifted, np.arange(len(vectors)))
-        self.levels = []
-        members, points, radii = self.pages, self.lifted, np.zeros(len(vectors))
+        self.members, self.parent, routing, covering = [], [], [], []
+        points, radii = self.lifted, np.zeros(len(vectors))
         while True:
-            routing = np.stack([points[m].mean(axis=0) for m in members])
-            parent = [np.linalg.norm(points[m] - r, axis=1) for m, r in zip(members, routing)]
-            covering = np.array([(d + radii[m]).max() for m, d in zip(members, parent)])
-            self.levels.append((routing, covering, members, parent))
-            if len(members) == 1:
+            pages = _pages(points, np.arange(len(points)))
+            centres = np.stack([points[m].mean(axis=0) for m in pages])
+            away = [np.linalg.norm(points[m] - r, axis=1) for m, r in zip(pages, centres)]
+            radii = np.array([(d + radii[m]).max() for m, d in zip(pages, away)])
+            before = sum(map(len, routing[:-1]))  # nodes below the level of these members
+            self.members += [m + before for m in pages]
+            self.parent += away
+            routing.append(centres)
+            covering.append(radii)
+            if len(pages) == 1:
                 break
-            points, radii, members = routing, covering, _pages(routing, np.arange(len(routing)))
-
-    def search(self, query: np.ndarray, k: int, worst) -> Iterator[np.ndarray]:
-        """Leaf pages that may hold one of the best, most promising first.
-
-        ``worst()`` is the distance beyond which nothing counts any more.
-        """
-        top = len(self.levels) - 1
-        routing, covering, _, _ = self.levels[top]
-        distance = float(np.linalg.norm(routing[0] - query))
-        queue = [(max(0.0, distance - covering[0]), top, 0, distance)]
-        while queue:
-            least, level, node, distance = heapq.heappop(queue)
-            if least > worst():
-                return
-            members, parent = self.levels[level][2][node], self.levels[level][3][node]
-            if not level:
-                # Stored distances to the routing vector rule out single vectors without computing theirs.
-                yield members[np.abs(distance - parent) <= worst()]
-                continue
-            routing, covering, _, _ = self.levels[level - 1]
-            open_ = np.abs(distance - parent) - covering[members] <= worst()
-            members = members[open_]
-            distances = np.linalg.norm(routing[members] - query, axis=1)
-            for m, d in zip(members, distances):
-                if (least := max(0.0, d - covering[m])) <= worst():
-                    heapq.heappush(queue, (least, level - 1, int(m), float(d)))
+            points = centres
+        self.leaves = len(routing[0])
+        self.routing, self.covering = np.concatenate(routing), np.concatenate(covering)
+
+    def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """query, vector, inner product: all that can be among the ``k`` largest products of each query."""
+        size, length = queries.shape[1], np.linalg.norm(queries, axis=1)
+        reach = float(np.linalg.norm(self.lifted[0]))
+        # Sums of products of whole numbers are exact in doubles below 2 ** 53.
+        exact = np.float64 if reach * length.max() < 2 ** 53 else np.int64
+        vectors, asked = self.lifted[:, :size].astype(exact), queries.astype(exact)
+        on_sphere = np.column_stack([queries, np.zeros(len(queries))])
+        best = np.full((len(queries), k), -np.inf)  # largest products so far
+        worst = np.full(len(queries), np.inf)       # the distance beyond which nothing counts any more
+        distance = np.full((len(queries), len(self.members)), np.inf)   # to routing vectors
+        least = np.full_like(distance, np.inf)      # possible distance to a node that is still to be looked into
+        root = len(self.members) - 1
+        distance[:, root] = _distances(on_sphere, self.routing[root:])[:, 0]
+        least[:, root] = 0
+        found, live = [], np.arange(len(queries))
+        while len(live):
+            node = least[live].argmin(axis=1)
+            near = np.isfinite(least[live, node]) & (least[live, node] <= worst[live])
+            live, node = live[near], node[near]
+            for at in np.unique(node):
+                rows = live[node == at]
+                least[rows, at] = np.inf
+                # Stored distances to the routing vector rule out members without computing theirs.
+                reachable = np.abs(distance[rows, at][:, None] - self.parent[at])
+                if at >= self.leaves:
+                    reachable -= self.covering[self.members[at]]
+                some = (reachable <= worst[rows][:, None]).any(axis=0)
+                members = self.members[at][some]
+                if not len(members):
+                    continue
+                if at >= self.leaves:
+                    away = _distances(on_sphere[rows], self.routing[members])
+                    distance[rows[:, None], members] = away
+                    least[rows[:, None], members] = np.maximum(0, away - self.covering[members])
+                    continue
+                products = asked[rows] @ vectors[members].T
+                merged = np.concatenate([best[rows], products], axis=1)
+                best[rows] = np.partition(merged, merged.shape[1] - k, axis=1)[:, -k:]
+                last = best[rows].min(axis=1)
+                row, member = np.nonzero(products >= last[:, None])
+                found.append((rows[row], members[member], products[row, member]))
+                full = np.isfinite(last)
+                worst[rows[full]] = MARGIN * (reach + length[rows[full]]) + np.sqrt(
+                    np.maximum(0, reach ** 2 + length[rows[full]] ** 2 - 2 * last[full]))
+        query, vector, product = (np.concatenate(x) for x in zip(*found))
+        good = product >= best.min(axis=1)[query]
+        return query[good], vector[good], product[good].astype(np.int64)
+
+
+def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Distances between the rows of two matrices, rounded by far less than ``MARGIN``."""
+    return np.sqrt(np.maximum(0, (a ** 2).sum(axis=1)[:, None] + (b ** 2).sum(axis=1) - 2 * (a @ b.T)))
 
 
 def _pages(points: np.ndarray, members: np.ndarray) -> list[np.ndarray]:
@@ -105,43 +143,21 @@ def _pages(points: np.ndarray, members: np.ndarray) -> list[np.ndarray]:
     return done
 
 
-def _best(tree: Tree, vectors: np.ndarray, ids: list[np.ndarray], query: np.ndarray, own: int, k: int) -> list[tuple[int, int]]:
-    """(score, id) of the k best of a block for one query, the query's own row left out."""
-    length = float(np.linalg.norm(query))
-    reach = float(np.linalg.norm(tree.lifted[0]))
-    best: list[tuple[int, int]] = []  # a heap, least score and then largest id first
-
-    def worst() -> float:
-        if len(best) < k:
-            return np.inf
-        return np.sqrt(max(0.0, reach ** 2 + length ** 2 - 2 * best[0][0])) + MARGIN * (reach + length)
-
-    for page in tree.search(np.append(query, 0.0), k, worst):
-        scores = vectors[page] @ query
-        for score, row in zip(scores.tolist(), page):
-            if len(best) == k and score < best[0][0]:
-                continue
-            for other in ids[row].tolist():
-                if other != own:
-                    heapq.heappush(best, (score, -other)) if len(best) < k else heapq.heappushpop(best, (score, -other))
-    return [(score, -other) for score, other in best]
-
-
 def _answer(k: int):
     def run(key: tuple, queries: pd.DataFrame, stored_: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(queries) and len(stored_):
-            for size, rows in stored_.groupby(stored_["vector"].map(len)):
-                asked = queries[queries["vector"].map(len) == size]
-                if not len(asked) or not size:
-                    continue
-                vectors = np.stack(rows["vector"].to_list()).astype(np.int64)
-                tree = Tree(vectors, float(rows["longest"].iloc[0]))
-                ids = [np.asarray(x) for x in rows["ids"]]
-                for own, query in zip(asked["query_id"], asked["vector"]):
-                    found += [(own, other, score) for score, other in
-                              _best(tree, vectors, ids, np.asarray(query, np.int64), own, k)]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+        answers = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)]
+        for size, rows in stored_.groupby(stored_["vector"].map(len)):
+            asked = queries[queries["vector"].map(len) == size]
+            if not len(asked) or not size:
+                continue
+            tree = Tree(np.stack(rows["vector"].to_list()).astype(np.int64), float(rows["longest"].iloc[0]))
+            # One more than asked for, as the query's own row may be among them.
+            query, vector, score = tree.search(np.stack(asked["vector"].to_list()).astype(np.int64), k + 1)
+            found = pd.DataFrame({"query_id": asked["query_id"].to_numpy()[query], "vec_id": rows["ids"].to_numpy()[vector], "score": score})
+            found = found.explode("vec_id").astype(np.int64)
+            found = found[found["query_id"] != found["vec_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+            answers.append(found.groupby("query_id").head(k))
+        return pd.concat(answers)
     return run
 
 

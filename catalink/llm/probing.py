@@ -80,7 +80,7 @@ class Tables:
     def visited(self, vectors: np.ndarray) -> np.ndarray:
         """All buckets that each vector may visit, per table, most promising first."""
         slots, within = self.slots(vectors)
-        moves = np.array(list(product((0, -1, 1), repeat=self.functions)))
+        moves = np.array(list(product((0, -1, 1), repeat=self.functions)), np.int64)
         cost = np.stack([np.zeros_like(within), within ** 2, (1 - within) ** 2], axis=-1)  # to stay, go down, go up
         out = np.empty((len(vectors), TABLES, len(moves)), np.int64)
         for i in range(len(vectors)):

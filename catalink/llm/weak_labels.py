@@ -9,6 +9,8 @@ those on which no labeller votes.
 
 * Votes are counted by pattern, over all texts. There are at most three to the
   power of the number of labellers patterns, so estimation runs on a small table.
+* One pass over the texts finds their votes and their hashed words; later steps read
+  only these.
 * The scorer is fitted on at most ``TRAINING_TEXTS`` texts, drawn by a hash of
   the key; votes, accuracies and scores cover every text.
 
@@ -41,25 +43,34 @@ def _vote(bad: Column, good: Column) -> Column:
     return F.when(bad, BAD).when(good, GOOD).otherwise(NONE)
 
 
-def votes(text: Column) -> Column:
-    """One vote of each labeller on a non-empty text."""
-    length, n = F.length(text), F.greatest(word_count(text), F.lit(1))
-    symbols = F.regexp_count(text, F.lit(r"[#*$%&|<>{}\[\]=_~^]")) / n
-    capitals = F.regexp_count(text, F.lit(r"\p{Lu}")) / length
-    stops = F.regexp_count(text, F.lit(r"[.!?](?=\s|$)")) / n
-    small = F.regexp_count(text, F.lit(r"(?<=\s)\p{Ll}{1,3}(?=\s)")) / n
-    marks = F.regexp_count(text, F.lit(r"!!|\?\?|\.\.\.")) / n
-    lines = F.filter(F.split(text, "\n"), lambda x: F.length(x) > 20)
-    repeated = 1 - F.size(F.array_distinct(lines)) / F.greatest(F.size(lines), F.lit(1))
-    return F.array(
-        _vote(symbols > 0.1, (symbols < 0.01) & (n > 50)),
+def _voted(texts: DataFrame) -> DataFrame:
+    """``texts`` (id, text) as id, votes and features; null votes without a text.
+
+    Each measure is a column of its own, so that its pattern runs once per text.
+    """
+    lines = F.filter(F.split("text", "\n"), lambda x: F.length(x) > 20)
+    measured = texts.select(
+        "id", "text", F.length("text").alias("length"), F.greatest(word_count(F.col("text")), F.lit(1)).alias("n"),
+        F.regexp_count("text", F.lit(r"[#*$%&|<>{}\[\]=_~^]")).alias("symbols"),
+        F.regexp_count("text", F.lit(r"\p{Lu}")).alias("capitals"),
+        F.regexp_count("text", F.lit(r"[.!?](?=\s|$)")).alias("stops"),
+        F.regexp_count("text", F.lit(r"(?<=\s)\p{Ll}{1,3}(?=\s)")).alias("small"),
+        F.regexp_count("text", F.lit(r"!!|\?\?|\.\.\.")).alias("marks"),
+        lines.alias("lines"), words_of(F.lower("text")).alias("words"))
+    n, share = F.col("n"), {c: F.col(c) / F.col("n") for c in ("symbols", "stops", "small", "marks")}
+    capitals = F.col("capitals") / F.col("length")
+    repeated = 1 - F.size(F.array_distinct("lines")) / F.greatest(F.size("lines"), F.lit(1))
+    votes = F.array(
+        _vote(share["symbols"] > 0.1, (share["symbols"] < 0.01) & (n > 50)),
         _vote(capitals > 0.2, capitals < 0.06),
-        _vote(stops < 0.005, (stops > 0.03) & (stops < 0.3)),
-        _vote(small < 0.05, small > 0.15),
-        _vote(marks > 0.05, F.lit(False)),
+        _vote(share["stops"] < 0.005, (share["stops"] > 0.03) & (share["stops"] < 0.3)),
+        _vote(share["small"] < 0.05, share["small"] > 0.15),
+        _vote(share["marks"] > 0.05, F.lit(False)),
         _vote(repeated > 0.3, F.lit(False)),
         _vote(n < 20, n > 100),
     ).cast("array<int>")
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=BUCKETS, binary=True)
+    return hashing.transform(measured).select("id", F.when(F.col("text").isNotNull(), votes).alias("votes"), "features")
 
 
 def accuracies(patterns: list[tuple[list[int], int]]) -> tuple[float, list[list[dict[int, float]]]]:
@@ -97,9 +108,9 @@ def posterior(pattern: list[int], prior: float, chance: list[list[dict[int, floa
 
 def scored(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: key, posterior (of the votes), score (of the trained scorer) and kept."""
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    some = F.length(F.btrim(F.coalesce("text", F.lit("")))) > 0
-    voted = stored(texts.select("id", F.when(some, votes(F.col("text"))).alias("votes")), "weak-votes")
+    some = F.length(F.btrim(F.coalesce(F.col(text), F.lit("")))) > 0
+    texts = docs.select(F.col(key).alias("id"), F.when(some, F.col(text)).alias("text"))
+    voted = stored(_voted(texts), "weak-votes")
     patterns = [(r["votes"], r["count"]) for r in voted.filter("votes is not null").groupBy("votes").count().collect()]
     if not patterns:
         return texts.select(F.col("id").alias(key), F.lit(None).cast("double").alias("posterior"),
@@ -107,27 +118,20 @@ def scored(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
     prior, chance = accuracies(patterns)
     known = F.create_map(*(F.lit(x) for pattern, _ in patterns
                            for x in ("".join(map(str, pattern)), posterior(pattern, prior, chance))))
-    good = F.try_element_at(known, F.array_join("votes", ""))
+    rows = voted.withColumn("posterior", F.try_element_at(known, F.array_join("votes", "")))
 
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=BUCKETS, binary=True)
-    drawn = voted.filter("votes is not null").select("id", good.alias("good")).orderBy(F.xxhash64("id"), "id").limit(TRAINING_TEXTS)
-    sample = hashing.transform(texts.join(drawn, "id").select(words_of(F.lower("text")).alias("words"), "good"))
+    drawn = rows.filter("votes is not null").select("id").orderBy(F.xxhash64("id"), "id").limit(TRAINING_TEXTS)
+    sample = rows.filter("votes is not null").join(drawn.distinct(), "id").select("features", F.col("posterior").alias("good"))
     # A text that is good with probability p teaches both sides, with weights p and 1 - p.
     sides = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("good").alias("weight")),
                               F.struct(F.lit(0.0).alias("label"), (1 - F.col("good")).alias("weight"))))
     lessons = stored(sample.select("features", sides.alias("side")).select("features", "side.*").filter("weight > 0.001"),
                      "weak-lessons")
-    rows = texts.select("id", F.when(some, F.col("text")).alias("text"), F.when(some, good_of(known)).alias("posterior"))
     if lessons.select("label").distinct().count() < 2:
         result = rows.withColumn("score", F.col("posterior"))
     else:
         model = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=30).fit(lessons)
-        result = model.transform(hashing.transform(rows.withColumn("words", words_of(F.lower("text"))))).withColumn(
-            "score", F.when(F.col("text").isNotNull(), F.get(vector_to_array("probability"), F.lit(1))))
+        result = model.transform(rows).withColumn(
+            "score", F.when(F.col("votes").isNotNull(), F.get(vector_to_array("probability"), F.lit(1))))
     return result.select(F.col("id").alias(key), "posterior", "score",
                          F.coalesce(F.col("score") >= KEEP_FROM, F.lit(False)).alias("kept"))
-
-
-def good_of(known: Column) -> Column:
-    """Posterior of the votes on ``text``, looked up by pattern."""
-    return F.try_element_at(known, F.array_join(votes(F.col("text")), ""))
