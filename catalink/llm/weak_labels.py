@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalink.llm.tables import stored
-from catalink.llm.words import word_count, words_of
+from catalink.llm.words import BREAK
 
 TRAINING_TEXTS = 10_000
 BUCKETS = 1 << 16       # hashed words of the scorer
@@ -49,14 +49,15 @@ def _voted(texts: DataFrame) -> DataFrame:
     Each measure is a column of its own, so that its pattern runs once per text.
     """
     lines = F.filter(F.split("text", "\n"), lambda x: F.length(x) > 20)
+    words = F.array_remove(F.split(F.lower("text"), BREAK), "")
     measured = texts.select(
-        "id", "text", F.length("text").alias("length"), F.greatest(word_count(F.col("text")), F.lit(1)).alias("n"),
+        "id", "text", F.length("text").alias("length"), F.coalesce(words, F.array().cast("array<string>")).alias("words"),
         F.regexp_count("text", F.lit(r"[#*$%&|<>{}\[\]=_~^]")).alias("symbols"),
         F.regexp_count("text", F.lit(r"\p{Lu}")).alias("capitals"),
         F.regexp_count("text", F.lit(r"[.!?](?=\s|$)")).alias("stops"),
         F.regexp_count("text", F.lit(r"(?<=\s)\p{Ll}{1,3}(?=\s)")).alias("small"),
-        F.regexp_count("text", F.lit(r"!!|\?\?|\.\.\.")).alias("marks"),
-        lines.alias("lines"), words_of(F.lower("text")).alias("words"))
+        F.regexp_count("text", F.lit(r"[!?.](?:(?<=!)!|(?<=\?)\?|(?<=\.)\.\.)")).alias("marks"),  # !!, ?? and ...
+        lines.alias("lines")).withColumn("n", F.greatest(F.size("words"), F.lit(1)))
     n, share = F.col("n"), {c: F.col(c) / F.col("n") for c in ("symbols", "stops", "small", "marks")}
     capitals = F.col("capitals") / F.col("length")
     repeated = 1 - F.size(F.array_distinct("lines")) / F.greatest(F.size("lines"), F.lit(1))
