@@ -163,6 +163,21 @@ def pair_scores(name_a: Column, street_a: Column, name_b: Column, street_b: Colu
     return _scores_udf(name_a, street_a, name_b, street_b)
 
 
+def scores_to_match(name_a: Column, street_a: Column, name_b: Column, street_b: Column, cfg) -> Column:
+    """Like :func:`pair_scores`, but the street score is 0 where no street score could
+    lift the composite to the threshold."""
+    least = (cfg.hotel_score_threshold - 100 * cfg.street_weight) / cfg.name_weight
+
+    @F.pandas_udf(_SCORES)
+    def scores(na: pd.Series, sa: pd.Series, nb: pd.Series, sb: pd.Series) -> pd.DataFrame:
+        out = []
+        for w, x, y, z in zip(na, sa, nb, sb):
+            name = token_set_ratio(w, y)
+            out.append((name, name_and_street_scores(w, x, y, z)[1] if name >= least - 1e-9 else 0))
+        return pd.DataFrame(out, columns=["name_score", "street_score"])
+    return scores(name_a, street_a, name_b, street_b)
+
+
 def composite(name_score: Column, street_score: Column, cfg) -> Column:
     return (F.lit(cfg.name_weight) * name_score.cast("double")
             + F.lit(cfg.street_weight) * street_score.cast("double"))

@@ -24,7 +24,9 @@ def decimal_double(col: Column) -> Column:
 
 
 def _exact_decimal(col: Column) -> Column:
-    return col.try_cast("decimal(38,18)")
+    """The number with its fraction cut off where it is written out: a cast would round it."""
+    plain = F.when(~col.rlike("[eE]"), F.regexp_replace(col, r"\..*$", ".0"))
+    return F.coalesce(plain, col).try_cast("decimal(38,18)")
 
 
 def truncated_long(text: Column) -> Column:

@@ -32,12 +32,12 @@ def city_clean_stage(messages: DataFrame, cfg: MatchConfig = DEFAULT) -> DataFra
     return base.withColumn("keep", F.col("city_name").isNotNull() & F.col("country_code").isNotNull())
 
 
-def clean_cities(messages: DataFrame, cfg: MatchConfig = DEFAULT) -> DataFrame:
+def clean_cities(messages: DataFrame, cfg: MatchConfig = DEFAULT, carry: tuple[str, ...] = ()) -> DataFrame:
     """Clean city feed: trimmed, null markers, mandatory columns, parsed meta,
-    upper-cased country and state codes."""
+    upper-cased country and state codes. ``carry`` names message columns to keep."""
     staged = jsonx.with_object(city_clean_stage(messages, cfg).filter("keep"), "meta", "meta")
     return staged.select(
-        "msg_seq", "supplier_name", "id", "supplier_id", "city_code", "city_name", "name",
+        "msg_seq", *carry, "supplier_name", "id", "supplier_id", "city_code", "city_name", "name",
         F.upper("state_code").alias("state_code"),
         F.upper("country_code").alias("country_code"),
         "meta",
@@ -62,15 +62,16 @@ def _text_field(obj: Column, key: str, cfg: MatchConfig) -> Column:
     return clean_value(jsonx.field_text(obj, key), key, cfg)
 
 
-def clean_hotels(messages: DataFrame, cfg: MatchConfig = DEFAULT) -> DataFrame:
+def clean_hotels(messages: DataFrame, cfg: MatchConfig = DEFAULT, carry: tuple[str, ...] = ()) -> DataFrame:
     """Clean hotel feed: trimmed, null markers, mandatory columns, tolerant
-    address parse with validated coordinates and fields, codes and stars."""
+    address parse with validated coordinates and fields, codes and stars.
+    ``carry`` names message columns to keep."""
     with_addr = with_address(hotel_clean_stage(messages, cfg).filter("keep"))
     obj = F.col("addr_obj")
     lat = F.col("latitude")
     lon = F.col("longitude")
     return with_addr.select(
-        "msg_seq", "supplier_name", "id", "supplier_id", "supplier_hotel_id", "name", "address",
+        "msg_seq", *carry, "supplier_name", "id", "supplier_id", "supplier_hotel_id", "name", "address",
         "zone_code",
         F.upper("city_code").alias("city_code"),
         "state_code",

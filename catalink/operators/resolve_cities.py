@@ -56,7 +56,8 @@ def resolve(rows: DataFrame, stored: DataFrame | None, work: str,
     strict = cfg.strict
     never_match_empty = cfg.empty_key == "never_match"
     rows = rounds._save(rows.select("ord", "key", "state_code", "country_code"), f"{work}/rows")
-    if stored is None:
+    has_stored = stored is not None
+    if not has_stored:
         stored = spark.createDataFrame([], rows.schema)
     stored = stored.select("ord", "key", "state_code", "country_code")
 
@@ -73,19 +74,20 @@ def resolve(rows: DataFrame, stored: DataFrame | None, work: str,
                              F.lit(True).alias("fixed"))
     all_ne = ne_nodes.unionByName(st_nodes.filter(F.col("key") != ""))
 
-    # -- edges between non-empty key nodes ---------------------------------------
-    pairs = similar_keys(all_ne, None, ["country_code"], cfg.similarity_pct, work)
-    ident = (all_ne.select("country_code", "key").distinct()
+    # -- edges into feed nodes; pairs are (feed key, any key) ----------------------
+    pairs = similar_keys(ne_nodes, all_ne if has_stored else None, ["country_code"], cfg.similarity_pct, work)
+    pairs = pairs.filter(F.col("key_l") != F.col("key_r"))
+    ident = (ne_nodes.select("country_code", "key").distinct()
              .select("country_code", F.col("key").alias("key_l"), F.col("key").alias("key_r"),
                      F.lit(1.0).alias("similarity")))
     pairs = pairs.select("country_code", "key_l", "key_r", "similarity").unionByName(ident)
     pairs = rounds._save(pairs, f"{work}/key_pairs")
-    a = all_ne.select(F.col("node").alias("src"), "country_code", F.col("key").alias("key_l"),
+    a = all_ne.select(F.col("node").alias("src"), "country_code", F.col("key").alias("key_r"),
                       F.col("state_code").alias("s_state"))
     b = all_ne.filter(~F.col("fixed")).select(
-        F.col("node").alias("dst"), "country_code", F.col("key").alias("key_r"),
+        F.col("node").alias("dst"), "country_code", F.col("key").alias("key_l"),
         F.col("state_code").alias("d_state"))
-    edges = (a.join(pairs, ["country_code", "key_l"]).join(b, ["country_code", "key_r"])
+    edges = (b.join(pairs, ["country_code", "key_l"]).join(a, ["country_code", "key_r"])
               .filter(F.col("src") < F.col("dst")))
     if strict:
         edges = edges.filter(_state_ok(F.col("d_state"), F.col("s_state")))

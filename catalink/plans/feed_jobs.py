@@ -11,8 +11,10 @@ from catalink.functions import jsonx
 from catalink.functions.numbers import decimal_double, toward_zero, truncated_long
 from catalink.functions.text import clean_value, normalize_name, trigram_array, utrim
 from catalink.operators import clean, validate
+from catalink.operators.rounds import _save
+from catalink.plans.inputs import validated_cities, validated_hotels
 from catalink.sources.tables import (CITY_COLUMNS, HOTEL_COLUMNS, city_messages, hotel_messages,
-                                     read_table)
+                                     new_run_dir, read_table)
 
 
 # -- cleaning -----------------------------------------------------------------
@@ -37,13 +39,13 @@ def clean_mandatory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_city_feed(spark: SparkSession, root: str) -> DataFrame:
-    """The clean city table."""
-    return clean.clean_cities(city_messages(spark, root))
+    """Write the clean city table."""
+    return _save(clean.clean_cities(city_messages(spark, root)), f"{new_run_dir(spark, 'clean-city-feed')}/cities")
 
 
 def clean_hotel_feed(spark: SparkSession, root: str) -> DataFrame:
-    """The clean hotel table."""
-    return clean.clean_hotels(hotel_messages(spark, root))
+    """Write the clean hotel table."""
+    return _save(clean.clean_hotels(hotel_messages(spark, root)), f"{new_run_dir(spark, 'clean-hotel-feed')}/hotels")
 
 
 def clean_counters(spark: SparkSession, root: str) -> DataFrame:
@@ -204,39 +206,29 @@ def validate_widths(spark: SparkSession, root: str) -> DataFrame:
                                      clean.clean_hotels(hotel_messages(spark, root)))
 
 
-def quarantine(city_msgs: DataFrame, hotel_msgs: DataFrame, cfg: MatchConfig = DEFAULT) -> DataFrame:
-    """Messages dropped in cleaning or rejected in validation, both feeds."""
-    def dropped(stage, name_col, entity):
-        rs = F.array_sort(F.filter(F.array(
-            F.when(F.col(name_col).isNull(), F.lit(name_col)),
-            F.when(F.col("country_code").isNull(), F.lit("country_code"))),
-            lambda x: x.isNotNull()))
-        return (stage.filter(~F.col("keep"))
-                     .select(F.lit(entity).alias("entity"), "msg_seq", "file_id", "supplier_name",
-                             F.lit("clean").alias("stage"), rs.alias("reasons")))
-    cstage = clean.city_clean_stage(city_msgs, cfg)
-    hstage = clean.hotel_clean_stage(hotel_msgs, cfg)
-    cval = validate.validate_cities(_with_file(clean.clean_cities(city_msgs, cfg), city_msgs))
-    hval = validate.validate_hotels(_with_file(clean.clean_hotels(hotel_msgs, cfg), hotel_msgs))
-
-    def rejected(v, entity):
-        return v.filter(~F.col("valid")).select(
-            F.lit(entity).alias("entity"), "msg_seq", "file_id", "supplier_name",
-            F.lit("validate").alias("stage"), "reasons")
-    return (dropped(cstage, "city_name", "city")
-            .unionByName(dropped(hstage, "name", "hotel"))
-            .unionByName(rejected(cval, "city"))
-            .unionByName(rejected(hval, "hotel")))
-
-
-def _with_file(clean_df: DataFrame, msgs: DataFrame) -> DataFrame:
-    """Attach file_id of each message (carried through cleaning by msg_seq)."""
-    return clean_df.join(msgs.select("msg_seq", "file_id"), "msg_seq")
+def dropped(messages: DataFrame, entity: str, cfg: MatchConfig = DEFAULT) -> DataFrame:
+    """Messages of one feed that lack a name or country after cleaning."""
+    stage, name = ((clean.city_clean_stage, "city_name") if entity == "city" else (clean.hotel_clean_stage, "name"))
+    missing = F.array_sort(F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in (name, "country_code")]),
+                                    lambda x: x.isNotNull()))
+    return stage(messages, cfg).filter(~F.col("keep")).select(
+        F.lit(entity).alias("entity"), "msg_seq", "file_id", "supplier_name", F.lit("clean").alias("stage"),
+        missing.alias("reasons"))
+
+
+def rejected(validated: DataFrame, entity: str) -> DataFrame:
+    """Validated rows of one feed that break a record rule."""
+    return validated.filter(~F.col("valid")).select(
+        F.lit(entity).alias("entity"), "msg_seq", "file_id", "supplier_name", F.lit("validate").alias("stage"), "reasons")
 
 
 def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every dropped or rejected message of both feeds, with stage and reasons."""
-    return quarantine(city_messages(spark, root), hotel_messages(spark, root))
+    """Write every dropped or rejected message of both feeds, with stage and reasons."""
+    cities, hotels = city_messages(spark, root), hotel_messages(spark, root)
+    return _save(dropped(cities, "city").unionByName(dropped(hotels, "hotel"))
+                 .unionByName(rejected(validated_cities(cities), "city"))
+                 .unionByName(rejected(validated_hotels(hotels), "hotel")),
+                 f"{new_run_dir(spark, 'feed-quarantine')}/quarantine")
 
 
 # -- feed audits ----------------------------------------------------------------

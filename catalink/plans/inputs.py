@@ -13,17 +13,13 @@ from catalink.sources.tables import city_messages, hotel_messages
 
 def validated_cities(city_msgs: DataFrame, cfg: MatchConfig = DEFAULT) -> DataFrame:
     """All clean city rows with their validation result and file id."""
-    c = clean.clean_cities(city_msgs, cfg)
-    c = c.join(city_msgs.select("msg_seq", "file_id"), "msg_seq")
-    return validate.validate_cities(c)
+    return validate.validate_cities(clean.clean_cities(city_msgs, cfg, ("file_id",)))
 
 
 def validated_hotels(hotel_msgs: DataFrame, cfg: MatchConfig = DEFAULT) -> DataFrame:
     """All clean hotel rows with validation result, file id, coordinates,
     street and postal code."""
-    h = clean.clean_hotels(hotel_msgs, cfg)
-    h = h.join(hotel_msgs.select("msg_seq", "file_id"), "msg_seq")
-    return validate.validate_hotels(h)
+    return validate.validate_hotels(clean.clean_hotels(hotel_msgs, cfg, ("file_id",)))
 
 
 def valid_cities(spark: SparkSession, root: str, cfg: MatchConfig = DEFAULT) -> DataFrame:

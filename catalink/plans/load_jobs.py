@@ -13,10 +13,11 @@ from catalink.operators import resolve_cities as rc
 from catalink.operators import resolve_hotels as rh
 from catalink.operators.rounds import _save
 from catalink.operators.upsert import first_wins
-from catalink.plans.feed_jobs import quarantine
+from catalink.plans.feed_jobs import dropped, rejected
 from catalink.plans.inputs import validated_cities, validated_hotels
 from catalink.sources.snapshots import CatalogStore
-from catalink.sources.tables import (city_messages, exists, hotel_messages, new_run_dir, read_table)
+from catalink.sources.tables import (city_messages, exists, hotel_messages, messages, new_run_dir,
+                                     read_table)
 
 # Hotel proxy cities follow every city row of a batch load.
 PROXY_OFFSET = 1 << 61
@@ -40,7 +41,7 @@ def feed_or_empty(spark: SparkSession, root: str, table: str, ddl: str) -> DataF
     path = f"{root.rstrip('/')}/{table}.parquet"
     if not exists(spark, path):
         return empty_like(spark, ddl)
-    return read_table(spark, root, table).dropDuplicates(["msg_seq"])
+    return messages(read_table(spark, root, table))
 
 
 # -- city side ------------------------------------------------------------------------
@@ -120,11 +121,10 @@ def _run_city_load(spark, root, job, cfg=DEFAULT, publish=True):
     result, masters, suppliers = city_catalog_tables(valid, None, resolved)
     result = _save(result, f"{work}/city_result")
     if publish:
-        hotel_none = empty_like(spark, HOTEL_FEED_DDL)
         CatalogStore(spark, f"{work}/catalog").publish({
             "master_cities": masters,
             "supplier_cities": suppliers,
-            "quarantine": quarantine(msgs, hotel_none, cfg),
+            "quarantine": dropped(msgs, "city", cfg).unionByName(rejected(cities, "city")),
             "load_result": result,
         })
     return work, result
@@ -239,7 +239,8 @@ def full_hotel_load(spark: SparkSession, root: str, job: str, cfg: MatchConfig =
         CatalogStore(spark, f"{work}/catalog").publish({
             "master_cities": c_masters, "supplier_cities": c_suppliers,
             "master_hotels": h_masters, "supplier_hotels": h_suppliers,
-            "quarantine": quarantine(cmsgs, hmsgs, cfg),
+            "quarantine": dropped(cmsgs, "city", cfg).unionByName(rejected(cities, "city"))
+            .unionByName(dropped(hmsgs, "hotel", cfg)).unionByName(rejected(hotels, "hotel")),
             "city_result": c_result, "hotel_result": result,
         })
     return parts

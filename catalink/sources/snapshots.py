@@ -1,20 +1,22 @@
 """Catalog state on shared storage, published atomically.
 
-Every table is a folder of per-version parts ``{table}/v={n}``. A load or a
-micro-batch writes its parts for version *n*, then adds a pointer file
-``_published/{n}.json``, which lists the committed versions; the highest one
-counts, and no pointer is ever replaced. Readers read committed
-parts only, so a unit of work is visible whole or not at all; a unit that
-failed before that is rewritten in place when it is retried.
+A version is a small pointer file ``_published/{n}.json`` that lists, per table, the
+folders that hold its rows; the highest version counts, and no pointer is ever
+replaced. A load or a micro-batch first writes its rows to folders of its own, then
+adds the pointer of the next version, in which it extends tables or replaces them.
+Readers therefore see a unit of work whole or not at all. When two writers start from
+the same version, only one of them can add the next pointer; the other fails and
+leaves no trace in the catalog.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catalink.sources.tables import exists, last_file, read_text, write_text
+from catalink.sources.tables import last_file, read_text, write_text
 
 
 class CatalogStore:
@@ -22,36 +24,37 @@ class CatalogStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _pointer(self, version: int) -> str:
-        return f"{self.root}/_published/{version:012d}.json"
-
     def current(self) -> dict | None:
-        """{'versions': [...], 'batch': last applied batch id}, or None."""
+        """The latest version: its number, ``tables``, last applied ``batch`` and ``through``, or None.
+
+        ``through`` is the last message that a stream has applied.
+        """
         last = last_file(self.spark, f"{self.root}/_published", ".json")
         return None if last is None else json.loads(read_text(self.spark, last))
 
     def applied(self, batch: int) -> bool:
         cur = self.current()
-        return cur is not None and cur.get("batch") is not None and cur["batch"] >= batch
+        return cur is not None and cur["batch"] is not None and cur["batch"] >= batch
 
     def read(self, table: str) -> DataFrame | None:
-        """All committed parts of a table, or None when it has none."""
+        """A table of the latest version, or None when there is none."""
         cur = self.current()
-        if cur is None:
-            return None
-        paths = [f"{self.root}/{table}/v={v}" for v in cur["versions"]]
-        paths = [p for p in paths if exists(self.spark, p)]
-        if not paths:
+        if cur is None or table not in cur["tables"]:
             return None
-        return self.spark.read.parquet(*paths)
-
-    def publish(self, tables: dict[str, DataFrame], batch: int | None = None) -> int:
-        """Append one part per table as the next version, then add its pointer."""
-        cur = self.current() or {"versions": [], "batch": None}
-        version = (max(cur["versions"]) + 1) if cur["versions"] else 1
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={version}")
-        state = {"versions": cur["versions"] + [version],
-                 "batch": batch if batch is not None else cur.get("batch")}
-        write_text(self.spark, self._pointer(version), json.dumps(state))
+        return self.spark.read.parquet(*[f"{self.root}/{part}" for part in cur["tables"][table]])
+
+    def publish(self, added: dict[str, DataFrame], replaced: dict[str, DataFrame] | None = None,
+                batch: int | None = None, through: int | None = None) -> int:
+        """Add rows to tables and replace other tables whole, as the next version."""
+        cur = self.current() or {"version": 0, "tables": {}, "batch": None, "through": None}
+        version, attempt = cur["version"] + 1, uuid.uuid4().hex[:8]
+        tables = dict(cur["tables"])
+        for rows, whole in ((added, False), (replaced or {}, True)):
+            for name, df in rows.items():
+                part = f"{name}/v={version}-{attempt}"
+                df.write.parquet(f"{self.root}/{part}")
+                tables[name] = [part] if whole else tables.get(name, []) + [part]
+        state = {"version": version, "tables": tables, "batch": cur["batch"] if batch is None else batch,
+                 "through": cur["through"] if through is None else through}
+        write_text(self.spark, f"{self.root}/_published/{version:012d}.json", json.dumps(state))
         return version

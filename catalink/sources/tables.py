@@ -20,7 +20,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def messages(df: DataFrame) -> DataFrame:
-    """One row per msg_seq: a message delivered twice repeats its row exactly."""
+    """One row per msg_seq: a message delivered twice repeats its row exactly.
+
+    JSON fields of a message may repeat a key; the last value counts.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return df.dropDuplicates(["msg_seq"])
 
 
@@ -29,8 +33,6 @@ def city_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hotel_messages(spark: SparkSession, root: str) -> DataFrame:
-    """The hotel feed. Addresses may repeat a JSON key; the last value counts."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return messages(read_table(spark, root, "hotel_feed_raw"))
 
 
@@ -101,10 +103,8 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created in the same run."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a single file rather than a folder of files."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
+    return bool(fs.getFileStatus(jpath).isFile())

@@ -12,9 +12,9 @@ def data_dir(sf: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="catalink-tests-")
-    session = (SparkSession.builder.master("local[4]")
+    session = (SparkSession.builder.master("local[8]")
                .appName("catalink-tests")
-               .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.sql.shuffle.partitions", "4")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.memory", "4g")
@@ -31,6 +31,11 @@ def sf001():
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def small():
+    return data_dir("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def odd():
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
