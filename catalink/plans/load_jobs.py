@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from catalink.config import DEFAULT, MatchConfig
 from catalink.functions import jsonx
 from catalink.functions.text import blank_to_null, normalize_name, utrim
+from catalink.operators import clean, validate
 from catalink.operators import resolve_cities as rc
 from catalink.operators import resolve_hotels as rh
 from catalink.operators.rounds import _save
 from catalink.operators.upsert import first_wins
 from catalink.plans.feed_jobs import dropped, rejected
 from catalink.plans.inputs import validated_cities, validated_hotels
+from catalink.sources import files
 from catalink.sources.snapshots import CatalogStore
 from catalink.sources.tables import (city_messages, exists, hotel_messages, messages, new_run_dir,
                                      read_table)
@@ -112,7 +114,7 @@ def city_catalog_tables(cities: DataFrame, proxies: DataFrame | None, resolved:
     return result, masters, suppliers
 
 
-def _run_city_load(spark, root, job, cfg=DEFAULT, publish=True):
+def _run_city_load(spark, root, job, cfg=DEFAULT):
     work = new_run_dir(spark, job)
     msgs = feed_or_empty(spark, root, "city_feed_raw", CITY_FEED_DDL)
     cities = city_inputs(msgs, work, cfg)
@@ -120,13 +122,13 @@ def _run_city_load(spark, root, job, cfg=DEFAULT, publish=True):
     resolved = resolve_city_sequence(valid, None, None, work, cfg)
     result, masters, suppliers = city_catalog_tables(valid, None, resolved)
     result = _save(result, f"{work}/city_result")
-    if publish:
-        CatalogStore(spark, f"{work}/catalog").publish({
-            "master_cities": masters,
-            "supplier_cities": suppliers,
-            "quarantine": dropped(msgs, "city", cfg).unionByName(rejected(cities, "city")),
-            "load_result": result,
-        })
+    CatalogStore(spark, f"{work}/catalog").publish({
+        "master_cities": masters,
+        "supplier_cities": suppliers,
+        "quarantine": dropped(msgs, "city", cfg).unionByName(rejected(cities, "city")),
+        "load_counts": load_counts(cities, result, cities.limit(0), result.limit(0)),
+        "load_result": result,
+    })
     return work, result
 
 
@@ -141,11 +143,8 @@ def load_city_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_supplier_cities(spark: SparkSession, root: str) -> DataFrame:
     """Stored supplier city rows of a full load (first message per key)."""
-    work = new_run_dir(spark, "upsert-supplier-cities")
-    cities = city_inputs(city_messages(spark, root), work).filter("valid")
-    resolved = resolve_city_sequence(cities, None, None, work)
-    _, _, suppliers = city_catalog_tables(cities, None, resolved)
-    return suppliers
+    work, _ = _run_city_load(spark, root, "upsert-supplier-cities")
+    return CatalogStore(spark, f"{work}/catalog").read("supplier_cities")
 
 
 def city_mapping(spark: SparkSession, root: str) -> DataFrame:
@@ -194,12 +193,28 @@ def hotel_address_text(df: DataFrame) -> DataFrame:
 
 def full_hotel_load(spark: SparkSession, root: str, job: str, cfg: MatchConfig = DEFAULT,
                     publish: bool = True):
-    """Cities, then hotels with proxy cities, into an empty catalog."""
+    """Cities, then hotels with proxy cities, from the feeds into an empty catalog."""
     work = new_run_dir(spark, job)
     cmsgs = feed_or_empty(spark, root, "city_feed_raw", CITY_FEED_DDL)
     hmsgs = feed_or_empty(spark, root, "hotel_feed_raw", HOTEL_FEED_DDL)
-    cities = city_inputs(cmsgs, work, cfg)
-    hotels = hotel_inputs(hmsgs, work, cfg)
+    cities, hotels = city_inputs(cmsgs, work, cfg), hotel_inputs(hmsgs, work, cfg)
+    quarantine = (dropped(cmsgs, "city", cfg).unionByName(rejected(cities, "city"))
+                  .unionByName(dropped(hmsgs, "hotel", cfg)).unionByName(rejected(hotels, "hotel")))
+    return load_validated(cities, hotels, quarantine, work, cfg, publish)
+
+
+def load_counts(cities: DataFrame, city_result: DataFrame, hotels: DataFrame, hotel_result: DataFrame) -> DataFrame:
+    """New, matched and rejected rows per entity, and in total."""
+    def part(entity, validated, result):
+        return result.select(F.lit(entity).alias("entity"), F.when(F.col("is_new"), "new").otherwise("matched").alias("end")).unionByName(
+            validated.filter(~F.col("valid")).select(F.lit(entity).alias("entity"), F.lit("errors").alias("end")))
+    ends = part("city", cities, city_result).unionByName(part("hotel", hotels, hotel_result))
+    return ends.rollup("entity").agg(*[F.count_if(F.col("end") == e).alias(e) for e in ("new", "matched", "errors")]).fillna("total", "entity")
+
+
+def load_validated(cities: DataFrame, hotels: DataFrame, quarantine: DataFrame, work: str, cfg: MatchConfig = DEFAULT,
+                   publish: bool = True):
+    """Load validated rows of both feeds (see :func:`city_inputs`) into an empty catalog."""
     vc, vh = cities.filter("valid"), hotels.filter("valid")
     proxies = _save(proxy_rows(vh), f"{work}/proxies")
     city_res = resolve_city_sequence(vc, proxies, None, work, cfg)
@@ -236,11 +251,10 @@ def full_hotel_load(spark: SparkSession, root: str, job: str, cfg: MatchConfig =
                  hotel_result=result, master_hotels=h_masters, supplier_hotels=h_suppliers,
                  hotel_resolved=h_res)
     if publish:
-        CatalogStore(spark, f"{work}/catalog").publish({
+        CatalogStore(cities.sparkSession, f"{work}/catalog").publish({
             "master_cities": c_masters, "supplier_cities": c_suppliers,
             "master_hotels": h_masters, "supplier_hotels": h_suppliers,
-            "quarantine": dropped(cmsgs, "city", cfg).unionByName(rejected(cities, "city"))
-            .unionByName(dropped(hmsgs, "hotel", cfg)).unionByName(rejected(hotels, "hotel")),
+            "quarantine": quarantine, "load_counts": load_counts(cities, c_result, hotels, result),
             "city_result": c_result, "hotel_result": result,
         })
     return parts
@@ -255,10 +269,46 @@ def load_hotel_catalog(spark: SparkSession, root: str) -> DataFrame:
                                              "stored", "city_founder_seq")
 
 
+def write_clean_files(spark: SparkSession, root: str, folder: str) -> None:
+    """Clean both feeds into text files below ``folder``: ``cities`` and ``hotels``."""
+    files.write_clean_csv(clean.clean_cities(city_messages(spark, root)), f"{folder}/cities")
+    files.write_clean_csv(clean.clean_hotels(hotel_messages(spark, root)), f"{folder}/hotels")
+
+
+def load_clean_files(spark: SparkSession, folder: str, work: str, cfg: MatchConfig = DEFAULT) -> DataFrame:
+    """Load an empty catalog from the files of :func:`write_clean_files`; one row per accepted message
+    of either feed. An absent set of files counts as empty."""
+    def validated(name, ddl, rules, title):
+        path = f"{folder}/{name}"
+        rows = files.read_clean_csv(spark, path, ddl) if exists(spark, path) else empty_like(spark, ddl)
+        v = rules(messages(rows).withColumn("file_id", F.lit(None).cast("bigint")))
+        return _save(v.withColumns({"key": normalize_name(F.col(title)), "ord": F.col("msg_seq")}), f"{work}/{name}_validated")
+    cities = validated("cities", files.CLEAN_CITY_DDL, validate.validate_cities, "city_name")
+    hotels = validated("hotels", files.CLEAN_HOTEL_DDL, validate.validate_hotels, "name")
+    load_validated(cities, hotels, rejected(cities, "city").unionByName(rejected(hotels, "hotel")), work, cfg)
+    store = CatalogStore(spark, f"{work}/catalog")
+    return store.read("city_result").withColumn("entity", F.lit("city")).unionByName(
+        store.read("hotel_result").withColumn("entity", F.lit("hotel")), allowMissingColumns=True).select(
+        "entity", "msg_seq", "founder_seq", "is_new", "confidence_score", "stored")
+
+
+def load_from_clean_files(spark: SparkSession, root: str) -> DataFrame:
+    """Clean both feeds into files, then load an empty catalog from these files alone."""
+    work = new_run_dir(spark, "load-from-clean-files")
+    write_clean_files(spark, root, f"{work}/clean")
+    return load_clean_files(spark, f"{work}/clean", work)
+
+
 def _hotel_parts(spark, root, job):
     return full_hotel_load(spark, root, job, publish=False)
 
 
+def _published(spark: SparkSession, root: str, job: str, table: str) -> DataFrame:
+    """A table of the catalog that a full load has published."""
+    work = full_hotel_load(spark, root, job)["work"]
+    return CatalogStore(spark, f"{work}/catalog").read(table)
+
+
 def hotel_city_links(spark: SparkSession, root: str) -> DataFrame:
     """Proxy city of each valid hotel row with a city code."""
     return _hotel_parts(spark, root, "hotel-city-links")["links"]
@@ -266,17 +316,17 @@ def hotel_city_links(spark: SparkSession, root: str) -> DataFrame:
 
 def master_cities(spark: SparkSession, root: str) -> DataFrame:
     """Master city table of a full load (city rows, then hotel proxies)."""
-    return _hotel_parts(spark, root, "master-cities")["master_cities"].drop("ord")
+    return _published(spark, root, "master-cities", "master_cities").drop("ord")
 
 
 def master_hotels(spark: SparkSession, root: str) -> DataFrame:
     """Master hotel table of a full load."""
-    return _hotel_parts(spark, root, "master-hotels")["master_hotels"]
+    return _published(spark, root, "master-hotels", "master_hotels")
 
 
 def upsert_supplier_hotels(spark: SparkSession, root: str) -> DataFrame:
     """Stored supplier hotel rows of a full load."""
-    return _hotel_parts(spark, root, "upsert-supplier-hotels")["supplier_hotels"]
+    return _published(spark, root, "upsert-supplier-hotels", "supplier_hotels")
 
 
 def hotel_mapping(spark: SparkSession, root: str) -> DataFrame:
