@@ -20,15 +20,10 @@ from pyspark.sql import functions as F
 from catalink.functions.geo import earth_distance_m, earth_xyz
 from catalink.functions.text import trigram_array
 
-# Distinct trigrams over the key alphabet [a-z0-9] plus the blank: a proven
-# bound on the size of the trigram frequency table, which is broadcast.
-MAX_TRIGRAMS = 37 ** 3
-
-
 def _prefixed(keys: DataFrame, block: list[str], freq: DataFrame, pct: int) -> DataFrame:
     """(block, key, n, gram) for the prefix grams of each key."""
     grams = keys.select(*block, "key", F.explode("grams").alias("gram"), F.size("grams").alias("n"))
-    ranked = grams.join(F.broadcast(freq), "gram")
+    ranked = grams.join(freq, "gram")
     w = Window.partitionBy(*block, "key").orderBy("df", "gram")
     prefix_len = F.col("n") - F.expr(f"cast(ceil({pct} * n / 100.0) as int)") + 1
     return (ranked.withColumn("pos", F.row_number().over(w))
@@ -84,6 +79,18 @@ def similar_keys(left: DataFrame, right: DataFrame | None, block: list[str], pct
                       (F.col("shared") / F.col("union")).alias("similarity"))
 
 
+def in_blocks(df: DataFrame, group: list[str], key: list[str], size: int) -> DataFrame:
+    """Rows of each group cut into blocks of about ``size``: ``own`` is a row's block, and the row is repeated
+    for every block of its group as ``other``.
+
+    Joining on group, ``own`` and ``other`` with the two exchanged meets all pairs of a group, each once per
+    order, while no task holds more than two blocks.
+    """
+    blocks = df.groupBy(*group).agg(F.ceil(F.count("*") / size).alias("blocks"))
+    return (df.join(blocks, group).withColumn("own", F.pmod(F.xxhash64(*key), F.col("blocks")))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks"))
+
+
 def with_cells(df: DataFrame, lat: str, lon: str, size_m: float, radius: float) -> DataFrame:
     x, y, z = earth_xyz(F.col(lat), F.col(lon), radius)
     return (df.withColumn("_cx", F.floor(x / size_m))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalink.config import DEFAULT
+from catalink.functions.fuzzy import composite, scores_to_match
 from catalink.functions.fuzzy import partial_score as partial_udf
 from catalink.functions.fuzzy import token_set_score as token_set_udf
 from catalink.functions.geo import earth_distance_m, earth_xyz, haversine_m
@@ -15,10 +16,14 @@ from catalink.operators import blocking
 from catalink.operators.clean import clean_hotels
 from catalink.operators.scoring import score_pairs
 from catalink.plans.inputs import valid_cities, valid_hotels
-from catalink.operators.rounds import _save
+from catalink.operators.rounds import _save, leaders
 from catalink.sources.tables import city_messages, hotel_messages, new_run_dir, read_table
 
 
+# Name and street classes of one grid cell that are compared in one piece of work.
+BLOCK_CLASSES = 500
+
+
 def _catalog_cities(spark, root):
     return read_table(spark, root, "catalog_cities")
 
@@ -88,14 +93,18 @@ def _hotel_masters(spark, root):
         "city_code", "latitude", "longitude")
 
 
+def _near(rows: DataFrame, masters: DataFrame) -> DataFrame:
+    """Rows with masters of their country within the search radius."""
+    columns = ["country_code", "latitude", "longitude"]
+    p = blocking.radius_pairs(rows.select("msg_seq", *columns), masters.select("id", *columns), ["country_code"],
+                              DEFAULT.geo_radius_m, DEFAULT.search_earth_radius_m)
+    return p.select("msg_seq", F.col("r_id").alias("catalog_id"), "distance_m")
+
+
 def geo_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Hotel rows paired with stored master hotels of their country within
     the search radius."""
-    rows = _hotel_rows(spark, root).select("msg_seq", "country_code", "latitude", "longitude")
-    m = _hotel_masters(spark, root).select("id", "country_code", "latitude", "longitude")
-    p = blocking.radius_pairs(rows, m, ["country_code"], DEFAULT.geo_radius_m,
-                              DEFAULT.search_earth_radius_m)
-    return p.select("msg_seq", F.col("r_id").alias("catalog_id"), "distance_m")
+    return _near(_hotel_rows(spark, root), _hotel_masters(spark, root))
 
 
 def bbox_candidates(spark: SparkSession, root: str) -> DataFrame:
@@ -107,18 +116,16 @@ def bbox_candidates(spark: SparkSession, root: str) -> DataFrame:
     return p.select("msg_seq", F.col("r_id").alias("catalog_id"))
 
 
-def _name_candidates(spark, root, by_city: bool) -> DataFrame:
-    rows = _hotel_rows(spark, root).filter(F.col("latitude").isNull() | F.col("longitude").isNull())
-    m = _hotel_masters(spark, root)
+def _named(rows: DataFrame, masters: DataFrame, by_city: bool) -> DataFrame:
+    """Rows without coordinates with the most name-similar masters of their country or city code."""
+    rows = rows.filter(F.col("latitude").isNull() | F.col("longitude").isNull())
+    block = ["country_code"]
     if by_city:
-        rows = rows.filter(F.col("city_code").isNotNull() & (F.col("city_code") != ""))
-        rows = rows.withColumn("scope", F.upper("city_code"))
-        m = m.filter(F.col("city_code").isNotNull()).withColumn("scope", F.col("city_code"))
+        rows = rows.filter(F.col("city_code").isNotNull() & (F.col("city_code") != "")).withColumn("scope", F.upper("city_code"))
+        masters = masters.filter(F.col("city_code").isNotNull()).withColumn("scope", F.col("city_code"))
         block = ["country_code", "scope"]
-    else:
-        block = ["country_code"]
     c = _row_key_candidates(rows.select("msg_seq", "key", *block),
-                            m.select("id", "key", *block), block, DEFAULT.similarity_pct)
+                            masters.select("id", "key", *block), block, DEFAULT.similarity_pct)
     w = Window.partitionBy("msg_seq").orderBy(F.desc("similarity"), "id")
     return (c.withColumn("rank", F.row_number().over(w))
              .filter(F.col("rank") <= DEFAULT.name_top_k)
@@ -128,36 +135,31 @@ def _name_candidates(spark, root, by_city: bool) -> DataFrame:
 def name_candidates_country(spark: SparkSession, root: str) -> DataFrame:
     """Up to ten name-similar stored masters of the country, for rows
     without coordinates."""
-    return _name_candidates(spark, root, by_city=False)
+    return _named(_hotel_rows(spark, root), _hotel_masters(spark, root), by_city=False)
 
 
 def name_candidates_city(spark: SparkSession, root: str) -> DataFrame:
     """Name candidates scoped to the stored city code."""
-    return _name_candidates(spark, root, by_city=True)
+    return _named(_hotel_rows(spark, root), _hotel_masters(spark, root), by_city=True)
+
+
+def _routed(rows: DataFrame, masters: DataFrame) -> DataFrame:
+    """Candidates of each row on the one path that suits it."""
+    coded = F.col("city_code").isNotNull() & (F.col("city_code") != "")
+    name = _named(rows, masters, by_city=True).unionByName(_named(rows.filter(~coded), masters, by_city=False))
+    return _near(rows, masters).select("msg_seq", "catalog_id", F.lit("geo").alias("path")).unionByName(
+        name.select("msg_seq", "catalog_id", F.lit("name").alias("path")))
 
 
 def candidate_routing(spark: SparkSession, root: str) -> DataFrame:
     """Each valid hotel row's candidates on exactly one path."""
-    rows = _hotel_rows(spark, root)
-    geo = geo_candidates(spark, root).select("msg_seq", "catalog_id", F.lit("geo").alias("path"))
-    no_geo = rows.filter(F.col("latitude").isNull() | F.col("longitude").isNull())
-    with_city = no_geo.filter(F.col("city_code").isNotNull() & (F.col("city_code") != ""))
-    by_city = (name_candidates_city(spark, root)
-               .join(with_city.select("msg_seq"), "msg_seq", "left_semi"))
-    by_country = (name_candidates_country(spark, root)
-                  .join(with_city.select("msg_seq"), "msg_seq", "left_anti"))
-    name = by_city.unionByName(by_country).select("msg_seq", "catalog_id", F.lit("name").alias("path"))
-    return geo.unionByName(name)
+    return _routed(_hotel_rows(spark, root), _hotel_masters(spark, root))
 
 
-def best_candidate(spark: SparkSession, root: str) -> DataFrame:
-    """Best-scoring routed candidate of each hotel row."""
-    routes = candidate_routing(spark, root)
-    rows = _hotel_rows(spark, root).select("msg_seq", "name", "street")
-    m = _hotel_masters(spark, root).select(F.col("id").alias("catalog_id"),
-                                          F.col("name").alias("m_name"),
-                                          F.col("street").alias("m_street"))
-    pairs = routes.join(rows, "msg_seq").join(m, "catalog_id")
+def best_of_candidates(rows: DataFrame, masters: DataFrame) -> DataFrame:
+    """Best-scoring routed candidate of each row."""
+    m = masters.select(F.col("id").alias("catalog_id"), F.col("name").alias("m_name"), F.col("street").alias("m_street"))
+    pairs = _routed(rows, masters).join(rows.select("msg_seq", "name", "street"), "msg_seq").join(m, "catalog_id")
     scored = score_pairs(pairs, "name", "street", "m_name", "m_street")
     best = (scored.groupBy("msg_seq")
                   .agg(F.min_by(F.struct("catalog_id", "score"),
@@ -170,6 +172,74 @@ def best_candidate(spark: SparkSession, root: str) -> DataFrame:
          .alias("confidence_score"))
 
 
+def best_candidate(spark: SparkSession, root: str) -> DataFrame:
+    """Best-scoring routed candidate of each hotel row."""
+    return best_of_candidates(_hotel_rows(spark, root), _hotel_masters(spark, root))
+
+
+def match_threshold_report(spark: SparkSession, root: str) -> DataFrame:
+    """Precision and recall of hotel matching at every threshold from 50 to 100, stored supplier links being right."""
+    rows = _save(valid_hotels(spark, root), f"{new_run_dir(spark, 'match-threshold-report')}/rows")
+    truth = (read_table(spark, root, "catalog_hotel_links").filter(F.coalesce(F.length("supplier_hotel_id"), F.lit(0)) > 0)
+             .groupBy("supplier_name", "supplier_hotel_id").agg(F.min_by("master_hotel_id", "id").alias("truth")))
+    labelled = rows.join(truth, ["supplier_name", "supplier_hotel_id"])
+    best = best_of_candidates(labelled, _hotel_masters(spark, root))
+    # One histogram of whole scores; each threshold then adds up what lies above it.
+    bars = (labelled.select("msg_seq", "truth").join(best, "msg_seq", "left")
+            .groupBy(F.coalesce(F.floor("score"), F.lit(-1)).alias("score"))
+            .agg(F.count("*").alias("rows"), F.count_if(F.col("catalog_id") == F.col("truth")).alias("right")))
+    no_rows = spark.range(1).select(F.lit(-1).cast("bigint").alias("score"), F.lit(0).cast("bigint").alias("rows"), F.lit(0).cast("bigint").alias("right"))
+    above = F.col("score") >= F.col("threshold")
+    return (bars.unionByName(no_rows).withColumn("threshold", F.explode(F.sequence(F.lit(50), F.lit(100))))
+            .groupBy("threshold").agg(F.sum("rows").alias("labelled"), F.sum(F.when(above, F.col("rows")).otherwise(0)).alias("accepted"),
+                                      F.sum(F.when(above, F.col("right")).otherwise(0)).alias("correct"))
+            .withColumns({"precision": F.when(F.col("accepted") > 0, F.col("correct") / F.col("accepted")),
+                          "recall": F.when(F.col("labelled") > 0, F.col("correct") / F.col("labelled"))}))
+
+
+def hotel_resolve_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per grid cell of the hotel feed: rows, name and street classes, and the rounds of dependent decisions.
+
+    Within a cell a class founds unless it matches an earlier founding class. A founding class is decided one
+    round after the last earlier class that it matches, a joining one with the first founding class it matches.
+    """
+    work = new_run_dir(spark, "hotel-resolve-audit")
+    cell = ["country_code", "cell_lat", "cell_lon"]
+    rows = valid_hotels(spark, root).filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        "msg_seq", "country_code", F.floor(F.col("latitude") * 1000).alias("cell_lat"), F.floor(F.col("longitude") * 1000).alias("cell_lon"),
+        F.lower("name").alias("name"), F.lower("street").alias("street"))
+    # A class is named by its first message.
+    classes = _save(rows.groupBy(*cell, "name", "street").agg(F.min("msg_seq").alias("node"), F.count("*").alias("rows")), f"{work}/classes")
+    # Pairs are scored where they are formed; only those that match leave the task.
+    dealt = _save(blocking.in_blocks(classes, cell, ["node"], BLOCK_CLASSES), f"{work}/dealt")
+    later = dealt.select(*cell, "own", "other", F.col("node").alias("dst"), "name", "street")
+    earlier = dealt.select(*cell, F.col("own").alias("other"), F.col("other").alias("own"), F.col("node").alias("src"),
+                           F.col("name").alias("m_name"), F.col("street").alias("m_street"))
+    s = scores_to_match(F.col("name"), F.col("street"), F.col("m_name"), F.col("m_street"), DEFAULT)
+    meets = _save(later.join(earlier, [*cell, "own", "other"]).filter(F.col("src") < F.col("dst")).withColumn("s", s)
+                  .filter(composite(F.col("s.name_score"), F.col("s.street_score"), DEFAULT) >= DEFAULT.hotel_score_threshold)
+                  .select("src", "dst"), f"{work}/meets")
+    decided = leaders(classes.select("node", F.lit(False).alias("fixed")), meets, f"{work}/rounds")
+    levels = _save(decided.filter("founder").select("node", F.lit(1).alias("level")), f"{work}/level0")
+    founding = levels.select("node")
+    joins = _save(meets.join(founding.withColumnRenamed("node", "src"), "src", "left_semi"), f"{work}/joins")
+    waits = _save(meets.join(founding.withColumnRenamed("node", "dst"), "dst", "left_semi"), f"{work}/waits")
+    step = 0
+    while True:
+        # Levels settle from the earliest classes on; a pass that changes none is the last.
+        joined = joins.join(levels.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(F.min("level").alias("level"))
+        later = (waits.join(joined.withColumnRenamed("dst", "src"), "src").groupBy(F.col("dst").alias("node"))
+                 .agg((F.max("level") + 1).alias("next")))
+        step += 1
+        moved = _save(levels.join(later, "node", "left").select("node", F.coalesce("next", F.lit(1)).alias("level"), F.col("level").alias("before")),
+                      f"{work}/level{step}")
+        levels = moved.select("node", "level")
+        if moved.filter("level <> before").isEmpty():
+            break
+    return classes.join(levels, "node", "left").groupBy(*cell).agg(
+        F.sum("rows").alias("rows"), F.count("*").alias("classes"), F.max("level").cast("bigint").alias("rounds"))
+
+
 def geo_hot_cells(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
     """The most crowded coordinate cells of the hotel feed (a skew check)."""
     df = clean_hotels(hotel_messages(spark, root)).filter(
