@@ -22,8 +22,8 @@ unknown ones get the probability of their parts.
 
 Words have A-Z lower-cased. Results for special rows: null and empty texts
 consist of the end alone; words of any length and bytes have spellings, since
-the vocabulary holds all single bytes; rows that share a key are scored as one
-text, so keys must be unique; an empty table gives an empty result, and without
+the vocabulary holds all single bytes; rows that share a key are scored each for
+itself; an empty table gives an empty result, and without
 training texts all counts are 0 and pieces keep their first scores.
 """
 
@@ -44,7 +44,6 @@ FREQUENT = 50_000
 PASSES = 2              # of expectation-maximisation
 DISCOUNT = 0.5          # taken off each word's count
 SMOOTHING = 0.1         # count that every piece has beforehand
-LONGEST_PIECE = 16      # bytes
 LATTICE_BYTES = 50_000  # of words that are spelled at once
 END = ""                # stands for the end of a text among words
 HELD_OUT = (5, 1)       # texts whose crc32 of the key leaves 1 when divided by 5
@@ -65,7 +64,7 @@ def vocabulary(path: str) -> Pieces:
             continue
         text = model.id_to_piece(i).replace("▁", " ")
         piece = bytes([int(text[3:5], 16)]) if model.is_byte(i) else text.encode()
-        if b" " not in piece[1:] and len(piece) <= LONGEST_PIECE:
+        if b" " not in piece[1:]:
             found.setdefault(piece, len(found))
     return found
 
@@ -83,7 +82,7 @@ class Lattice:
         text = np.frombuffer(b"".join(b" " + w for w in words), np.uint8).reshape(len(words), -1).T.astype(np.uint64)
         self.n = len(text)
         #: By length less one, begin and word: the piece's number, -1 where there is none.
-        self.pieces = np.full((min(LONGEST_PIECE, self.n), *text.shape), -1, np.int32)
+        self.pieces = np.full((min(len(tables), self.n), *text.shape), -1, np.int32)
         hashes = np.zeros_like(text)
         for k in range(len(self.pieces)):
             hashes = _extended(hashes[:self.n - k], text[k:])
@@ -130,7 +129,7 @@ def _log_sum(terms: np.ndarray) -> np.ndarray:
 def piece_tables(pieces: Pieces) -> Tables:
     """For each length: sorted fingerprints of the pieces of that length, and their numbers."""
     tables = []
-    for length in range(1, LONGEST_PIECE + 1):
+    for length in range(1, max(map(len, pieces)) + 1):
         own = [(p, i) for p, i in pieces.items() if len(p) == length]
         hashes = np.zeros(len(own), np.uint64)
         for k in range(length):
@@ -253,11 +252,12 @@ def _summed(texts: DataFrame, rated: DataFrame, frequent) -> DataFrame:
                                       ["id", "held_out", "n_tokens", "n_known", "base", "score", "rare"])
 
     halves = stored(texts.mapInArrow(split, "id long, held_out boolean, n_tokens long, n_known long, base double, score double, "
-                                            "rare array<long>"), "lattice-texts")
-    rest = (halves.select("id", F.explode("rare").alias("print"))
+                                            "rare array<long>")
+                    .withColumn("row", F.monotonically_increasing_id()), "lattice-texts")
+    rest = (halves.select("row", F.explode("rare").alias("print"))
             .join(rated.select("print", "k", F.col("base").alias("b"), F.col("score").alias("s")), "print")
-            .groupBy("id").agg(F.sum("k").alias("k"), F.sum("b").alias("b"), F.sum("s").alias("s")))
+            .groupBy("row").agg(F.sum("k").alias("k"), F.sum("b").alias("b"), F.sum("s").alias("s")))
     zero = F.lit(0)
-    return halves.drop("rare").join(rest, "id", "left").select(
+    return halves.drop("rare").join(rest, "row", "left").select(
         "id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("k", zero)).alias("n_known"),
         (F.col("base") + F.coalesce("b", zero)).alias("base"), (F.col("score") + F.coalesce("s", zero)).alias("score"))
