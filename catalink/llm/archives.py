@@ -33,7 +33,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalink.llm.tables import stored
+from catalink.llm.tables import dealt, stored
 from catalink.sources.tables import new_run_dir
 
 MIN_REVISIT = 100
@@ -235,7 +235,7 @@ _SCHEMA = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_typ
 
 def read_archives(packages: DataFrame) -> DataFrame:
     """Every record of the packages in ``packages`` (uri): keys, types, digests and payloads."""
-    return packages.select("uri").repartition(F.col("uri")).mapInArrow(
+    return dealt(packages.select("uri"), "uri").mapInArrow(
         _read, "page_id long, url string, record_type string, payload_digest string, payload_bytes long, "
                "refers_to long, payload binary")
 
