@@ -39,7 +39,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalink.llm.graph import components
-from catalink.llm.tables import dealt, stored
+from catalink.llm.tables import dealt, free_name, stored
 from catalink.llm.words import Words, fingerprints, mix, runs
 
 SHINGLE = 5
@@ -323,5 +323,6 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of ``docs`` for each group, with the group's smallest key; columns unchanged."""
-    kept = near_duplicates(docs, key, text).filter("kept").select(F.col(key).alias("kept_id"))
-    return docs.join(kept, F.col(key) == F.col("kept_id"), "left_semi").dropDuplicates([key])
+    own = free_name(docs, "kept_id")
+    kept = near_duplicates(docs, key, text).filter("kept").select(F.col(key).alias(own))
+    return docs.join(kept, F.col(key) == F.col(own), "left_semi").dropDuplicates([key])

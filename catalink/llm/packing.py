@@ -2,9 +2,9 @@
 
 A document of n tokens is cut, front to back, into as many full sequences as fit
 and then into the powers of two that add up to the rest, largest first. Each
-piece is a sequence of its own: no sequence crosses documents, and since
-sequences of one length are batched together, none needs padding. ``length`` is
-the bucket a sequence belongs to.
+piece is a sequence of its own: no sequence crosses documents, and none needs
+padding. ``length`` is the bucket a sequence belongs to; rows stay in document
+order, so readers that batch by length group or partition by it.
 
 Results for special rows: null and empty texts consist of the end token alone
 and give one piece of length 1; repeated rows are packed each for itself; an

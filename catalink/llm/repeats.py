@@ -8,8 +8,9 @@ every earlier text while each phrase is looked up once.
 
 * A phrase is all 13-word windows with the same anchor, the least six-word
   fingerprint inside the window. Equal windows have equal anchors.
-* Phrases that the reference holds join up greedily into factors. All windows of
-  such a phrase are repeats.
+* Phrases that the reference holds word for word are repeats in all their windows.
+  They stand in for longest factors: overlapping phrases cover the same words as the
+  factor that they make up, which is never built.
 * At factor boundaries a phrase matches only in part. Phrases that share their
   anchor with another text, but not their whole wording, are therefore checked
   window by window.

@@ -18,6 +18,7 @@ columns with the same names are replaced.
 from __future__ import annotations
 
 import zlib
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ def lookup_table(shards: list[str], slots: int = SLOTS) -> list[int]:
     """The index of the shard that owns each slot."""
     if not 0 < len(shards) <= slots or len(set(shards)) < len(shards):
         raise ValueError("shards must be distinct, and no more than slots")
+    if slots < 2 or any(slots % d == 0 for d in range(2, isqrt(slots) + 1)):
+        raise ValueError("slots must be a prime, so that every shard can reach every slot")
     at = [zlib.crc32(f"start {s}".encode()) % slots for s in shards]
     step = [zlib.crc32(f"step {s}".encode()) % (slots - 1) + 1 for s in shards]
     table, free = [-1] * slots, slots
