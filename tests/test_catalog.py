@@ -30,11 +30,11 @@ def test_two_city_loads_equal_one(spark, sf001):
         read_table(spark, sf001, "catalog_cities").count() + whole.filter("is_new").count())
 
 
-def test_hotel_load_appends_linked_rows(spark, sf001):
+def test_hotel_load_appends_linked_rows(spark, small):
     work = new_run_dir(spark, "t-catalog")
-    store = catalog_jobs.open_catalog(spark, sf001, f"{work}/catalog")
+    store = catalog_jobs.open_catalog(spark, small, f"{work}/catalog")
     before = {t: store.read(t).count() for t in catalog_jobs.TABLES}
-    out = catalog_jobs.add_hotels(store, city_messages(spark, sf001), hotel_messages(spark, sf001), f"{work}/a")
+    out = catalog_jobs.add_hotels(store, city_messages(spark, small), hotel_messages(spark, small), f"{work}/a")
     hotels, links, cities = (store.read(t) for t in ("catalog_hotels", "catalog_hotel_links", "catalog_cities"))
     assert hotels.count() - before["catalog_hotels"] == out.filter("is_new").count() > 0
     assert links.count() - before["catalog_hotel_links"] == out.filter("stored").count() > 0
@@ -45,11 +45,11 @@ def test_hotel_load_appends_linked_rows(spark, sf001):
     assert placed.join(cities.selectExpr("id as master_city_id"), "master_city_id", "left_anti").isEmpty()
 
 
-def test_failed_load_leaves_the_old_version(spark, sf001):
-    store = catalog_jobs.open_catalog(spark, sf001, new_run_dir(spark, "t-catalog"))
+def test_failed_load_leaves_the_old_version(spark, small):
+    store = catalog_jobs.open_catalog(spark, small, new_run_dir(spark, "t-catalog"))
     before = store.current()
     broken = spark.range(3).selectExpr("raise_error('made up for the test') as id")
     with pytest.raises(Exception, match="made up for the test"):
         store.publish({"catalog_cities": store.read("catalog_cities").limit(1), "catalog_hotels": broken})
     assert store.current() == before
-    assert store.read("catalog_cities").count() == read_table(spark, sf001, "catalog_cities").count()
+    assert store.read("catalog_cities").count() == read_table(spark, small, "catalog_cities").count()
