@@ -9,6 +9,11 @@ from catalink.config import DEFAULT, MatchConfig
 from catalink.functions.fuzzy import composite, pair_scores
 
 
+def dealt(pairs: DataFrame, *keys: str) -> DataFrame:
+    """``pairs`` dealt over all shuffle partitions; Spark would merge them by their few bytes."""
+    return pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def score_pairs(pairs: DataFrame, name_a: str, street_a: str, name_b: str, street_b: str,
                 cfg: MatchConfig = DEFAULT) -> DataFrame:
     """Add ``name_score``, ``street_score`` and ``score`` to candidate pairs.
@@ -21,7 +26,7 @@ def score_pairs(pairs: DataFrame, name_a: str, street_a: str, name_b: str, stree
     distinct = (pairs.select(*[F.col(c).alias(a) for c, a in zip(texts, alias)])
                      .dropDuplicates())
     s = pair_scores(F.col("_na"), F.col("_sa"), F.col("_nb"), F.col("_sb"))
-    scored = (distinct.select(*alias, s.alias("_s"))
+    scored = (dealt(distinct, *alias).select(*alias, s.alias("_s"))
                       .select(*alias, F.col("_s.name_score").alias("name_score"),
                               F.col("_s.street_score").alias("street_score")))
     cond = [pairs[c].eqNullSafe(scored[a]) for c, a in zip(texts, alias)]

@@ -10,7 +10,7 @@ from catalink.config import DEFAULT, MatchConfig
 from catalink.functions import jsonx
 from catalink.functions.numbers import decimal_double, toward_zero, truncated_long
 from catalink.functions.text import clean_value, normalize_name, trigram_array, utrim
-from catalink.operators import clean, validate
+from catalink.operators import clean, positions, validate
 from catalink.operators.rounds import _save
 from catalink.plans.inputs import validated_cities, validated_hotels
 from catalink.sources.tables import (CITY_COLUMNS, HOTEL_COLUMNS, city_messages, hotel_messages,
@@ -48,6 +48,22 @@ def clean_hotel_feed(spark: SparkSession, root: str) -> DataFrame:
     return _save(clean.clean_hotels(hotel_messages(spark, root)), f"{new_run_dir(spark, 'clean-hotel-feed')}/hotels")
 
 
+def repair_hotel_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Write the clean hotel table with exchanged coordinates turned back and misplaced ones cleared; what was
+    done to every valid row."""
+    work = new_run_dir(spark, "repair-hotel-positions")
+    hotels = _save(clean.clean_hotels(hotel_messages(spark, root)), f"{work}/clean")
+    sent = jsonx.with_object(validate.validate_hotels(hotels).filter("valid"), "address", "addr")
+    for name in ("latitude", "longitude"):  # numbers as sent, in range or not
+        sent = jsonx.with_coordinate(sent, "addr_obj", name, float("inf"), name)
+    done = _save(positions.repaired(sent.select("msg_seq", "country_code", "city_code", "latitude", "longitude"), work), f"{work}/repaired")
+    new = done.select("msg_seq", F.struct("latitude", "longitude").alias("new"))
+    place = {c: F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(c)) for c in ("latitude", "longitude")}
+    hotels.join(new, "msg_seq", "left").withColumns(place).withColumn(
+        "missing_coords", F.col("latitude").isNull() | F.col("longitude").isNull()).select(*hotels.columns).write.parquet(f"{work}/hotels")
+    return done
+
+
 def clean_counters(spark: SparkSession, root: str) -> DataFrame:
     """Cleaning counters per feed."""
     return clean.clean_counters(city_messages(spark, root), hotel_messages(spark, root))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from catalink.config import DEFAULT
 from catalink.functions import jsonx
-from catalink.functions.text import clean_value, utrim
+from catalink.functions.text import clean_value, normalize_name, utrim
 from catalink.operators import resolve_hotels as rh
+from catalink.operators.nearby import count_within
 from catalink.operators.reports import counts_by_master
 from catalink.operators.rounds import _save
 from catalink.plans.catalog_jobs import open_catalog
@@ -66,15 +67,15 @@ def relink_hotel_cities(spark: SparkSession, root: str, catalog: str | None = No
                          (~F.col("master_city_id").eqNullSafe(F.col("new_city_id"))).alias("changed"))
 
 
-def supplier_values(links: DataFrame) -> DataFrame:
+def supplier_values(links: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Supplier hotel rows with what they say about their master: name, position, street, postal code, stars
-    and type; trimmed, null markers as null, the address read as a strict JSON object."""
+    and type; trimmed, null markers as null, the address read as a strict JSON object. ``carry`` names columns to keep."""
     links.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = links.withColumn("_address", jsonx.parse_whole(F.col("address")))
     inside = F.when(jsonx.is_object(F.col("_address")), F.col("_address"))
     both = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     return parsed.select(
-        "id", "master_hotel_id", clean_value("name", "name", DEFAULT).alias("name"),
+        "id", "master_hotel_id", *carry, clean_value("name", "name", DEFAULT).alias("name"),
         F.when(both, F.struct("latitude", "longitude")).alias("position"),
         *[clean_value(jsonx.field_text(inside, c), c, DEFAULT).alias(c) for c in ("street", "postal_code")],
         "stars", clean_value("hotel_type", "hotel_type", DEFAULT).alias("hotel_type"))
@@ -98,6 +99,56 @@ def enrich_master_hotels(spark: SparkSession, root: str, catalog: str | None = N
     return full.select("id", "latitude", "longitude", "street", "postal_code", "stars", "hotel_type", "filled")
 
 
+def consensus_master_hotels(spark: SparkSession, root: str, catalog: str | None = None) -> DataFrame:
+    """Replace values of master hotels that are outvoted by their supplier rows.
+
+    A supplier value needs two votes and more than the stored value has. Texts are equal when they differ only
+    in case and outer blanks; a position is backed by every row within the search radius.
+    """
+    store, work = _opened(spark, root, catalog, "consensus-master-hotels")
+    hotels = store.read("catalog_hotels")
+    said = _save(supplier_values(store.read("catalog_hotel_links")).withColumnsRenamed({"id": "link", "master_hotel_id": "id"}), f"{work}/said")
+    fields = ["hotel_type", "name", "stars", "street"]
+
+    def values(df, *carry):
+        one = F.explode(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("text")) for c in fields]))
+        return df.select("id", *carry, one.alias("v")).filter(F.col("v.text").isNotNull()).select(
+            "id", *carry, "v.field", "v.text", F.lower(utrim(F.col("v.text"))).alias("value"))
+    votes = values(said, "link").groupBy("id", "field", "value").agg(
+        F.count("*").alias("votes"), F.min(F.struct("link", "text")).alias("first"))
+    stored = values(hotels).select("id", "field", "value", F.lit(True).alias("stored"))
+    texts = votes.join(stored, ["id", "field", "value"], "left").select("id", "field", "votes", "stored", "first.link", "first.text", F.lit(None).cast(
+        "struct<latitude:double,longitude:double>").alias("place"))
+
+    place = ["id", "latitude", "longitude"]
+    points = said.filter(F.col("position").isNotNull()).groupBy("id", "position.latitude", "position.longitude").agg(
+        F.count("*").alias("n"), F.min("link").alias("link"))
+    own = hotels.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(*place, F.lit(True).alias("stored"))
+    asked = points.select(*place).unionByName(own.select(*place))
+    backing = count_within(asked, points, ["id"], DEFAULT.geo_radius_m, DEFAULT.search_earth_radius_m, f"{work}/positions")
+    positions = backing.join(points.drop("n"), place, "left").join(own, place, "left").select(
+        "id", F.lit("position").alias("field"), F.col("near").alias("votes"), "stored", "link", F.lit(None).cast("string").alias("text"),
+        F.struct("latitude", "longitude").alias("place"))
+
+    by_votes = F.struct((-F.col("votes")).alias("less"), "link", "text", "place")
+    won = (texts.unionByName(positions).groupBy("id", "field").agg(
+        F.min(F.when(F.col("link").isNotNull(), by_votes)).alias("best"),
+        F.coalesce(F.max(F.when(F.col("stored"), F.col("votes"))), F.lit(0)).alias("kept"))
+        .filter((-F.col("best.less") >= 2) & (-F.col("best.less") > F.col("kept"))))
+    new = won.groupBy("id").agg(F.array_sort(F.collect_list("field")).alias("changed"), *[
+        F.max(F.when(F.col("field") == c, F.col("best.text"))).alias(f"new_{c}") for c in fields],
+        F.max(F.when(F.col("field") == "position", F.col("best.place"))).alias("new_position"))
+    types = {f.name: f.dataType for f in hotels.schema}
+    moved = F.col("new_position").isNotNull()
+    right = _save(hotels.join(new, "id", "left").withColumns(
+        {c: F.coalesce(F.col(f"new_{c}").cast(types[c]), F.col(c)) for c in fields} | {
+            c: F.when(moved, F.col(f"new_position.{c}")).otherwise(F.col(c)) for c in ("latitude", "longitude")} | {
+            "changed": F.coalesce("changed", F.array().cast("array<string>"))})
+        .withColumn("normalized_name", normalize_name(F.col("name"))), f"{work}/corrected")
+    store.publish({}, {"catalog_hotels": right.select(*hotels.columns)})
+    return right.select("id", "name", "latitude", "longitude", "street", "stars", "hotel_type", "changed")
+
+
 def withdraw_supplier(spark: SparkSession, root: str, supplier: str | None = None, catalog: str | None = None) -> DataFrame:
     """Take one supplier, by default the largest, out of the catalog, with the masters that only it backed."""
     store, work = _opened(spark, root, catalog, "withdraw-supplier")
