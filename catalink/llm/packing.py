@@ -3,8 +3,9 @@
 A document of n tokens is cut, front to back, into as many full sequences as fit
 and then into the powers of two that add up to the rest, largest first. Each
 piece is a sequence of its own: no sequence crosses documents, and none needs
-padding. ``length`` is the bucket a sequence belongs to; rows stay in document
-order, so readers that batch by length group or partition by it.
+padding. ``length`` is the bucket that a sequence belongs to. Every part of the
+result holds its sequences bucket by bucket, so readers get batches of one length
+without a shuffle, and no task ever holds a whole bucket.
 
 Results for special rows: null and empty texts consist of the end token alone
 and give one piece of length 1; repeated rows are packed each for itself; an
@@ -90,5 +91,5 @@ def packed(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "te
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text")).mapInArrow(
         _pack(tokenizer, longest),
         "id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>")
-    return rows.withColumn("sequence_id", F.monotonically_increasing_id()).withColumn(
+    return rows.sortWithinPartitions("length").withColumn("sequence_id", F.monotonically_increasing_id()).withColumn(
         "offset", F.lit(0).cast("long")).withColumnRenamed("id", key)
