@@ -3,9 +3,9 @@
 A document of n tokens is cut, front to back, into as many full sequences as fit
 and then into the powers of two that add up to the rest, largest first. Each
 piece is a sequence of its own: no sequence crosses documents, and none needs
-padding. ``length`` is the bucket that a sequence belongs to. Every part of the
-result holds its sequences bucket by bucket, so readers get batches of one length
-without a shuffle, and no task ever holds a whole bucket.
+padding. ``length`` is the bucket that a sequence belongs to. Sequences of one
+length are collected and leave a task together, as a run of rows that makes up a
+training batch. Full buckets are emptied at once, so a task holds a few of them only.
 
 Results for special rows: null and empty texts consist of the end token alone
 and give one piece of length 1; repeated rows are packed each for itself; an
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 LONGEST = 2048      # tokens of the largest sequences; a power of two
 END = 1             # token id that closes a document
+BATCH_ROWS = 1024   # sequences of one length that leave a task together
 MOST_WORDS = 1_200_000    # words whose ids a worker remembers
 
 
@@ -61,23 +62,29 @@ def pieces(n: int, longest: int = LONGEST) -> list[int]:
 
 
 def _pack(path: str, longest: int):
+    def rows(length: int, bucket: list[tuple]) -> pa.RecordBatch:
+        keys, starts, tokens, ids = zip(*bucket)
+        offsets = np.arange(len(bucket) + 1, dtype=np.int32) * np.int32(length)
+        columns = [keys, starts, [length] * len(bucket), [zlib.crc32(i) for i in ids], tokens]
+        return pa.record_batch([*(pa.array(c, pa.int64()) for c in columns),
+                                pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), "<i4"))],
+                               ["id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        buckets: dict[int, list[tuple]] = {}
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                rows = []
                 for key, ids in zip(part.column("id").to_pylist(), word_ids(path, part.column("text").to_pylist())):
-                    start = 0
+                    start, own = 0, memoryview(ids).cast("B")
                     for length in pieces(len(ids), longest):
-                        own = ids[start:start + length]
-                        rows.append((key, start, length, zlib.crc32(own.tobytes()), len(ids), own))
+                        bucket = buckets.setdefault(length, [])
+                        bucket.append((key, start, len(ids), bytes(own[4 * start:4 * (start + length)])))
                         start += length
-                if rows:
-                    columns = list(zip(*rows))
-                    ids = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(columns[2])]).astype(np.int32),
-                                                   np.concatenate(columns[5]).astype(np.int32))
-                    yield pa.record_batch([*(pa.array(c, pa.int64()) for c in columns[:5]), ids],
-                                          ["id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
+                        if len(bucket) == BATCH_ROWS:
+                            yield rows(length, buckets.pop(length))
+        for length in sorted(buckets):
+            yield rows(length, buckets[length])
     return run
 
 
@@ -91,5 +98,5 @@ def packed(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "te
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text")).mapInArrow(
         _pack(tokenizer, longest),
         "id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>")
-    return rows.sortWithinPartitions("length").withColumn("sequence_id", F.monotonically_increasing_id()).withColumn(
+    return rows.withColumn("sequence_id", F.monotonically_increasing_id()).withColumn(
         "offset", F.lit(0).cast("long")).withColumnRenamed("id", key)

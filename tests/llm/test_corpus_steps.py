@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import itertools
 import math
 import os
 import random
@@ -37,6 +38,15 @@ def test_pieces_are_powers_of_two_and_restore_the_tokens(spark):
             assert (r.offset, r.doc_tokens) == (0, len(expected))
 
 
+def test_sequences_of_one_length_lie_together(spark):
+    texts = [(i, "word " * (i % 97)) for i in range(3000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    rows = packing.packed(docs, vocabulary("word_bpe_49k.json")).select("doc_id", "start", "length", "doc_tokens").collect()
+    runs = [(length, len(list(part))) for length, part in itertools.groupby(r.length for r in rows)]
+    assert len(runs) <= len(rows) // packing.BATCH_ROWS + len({r.length for r in rows})
+    assert sum(r.length for r in rows) == sum({r.doc_id: r.doc_tokens for r in rows}.values())
+
+
 def test_mixture_meets_its_targets(spark):
     rng = random.Random(2)
     rows = [(i, "w " * rng.randrange(0, 60), rng.choice(["a", "a", "a", "a", "b", "c", "d", None])) for i in range(3000)]
