@@ -161,11 +161,12 @@ def _compared(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     """
     group = ["bucket", "size"]
     rows, queries = rows.withColumn("size", F.size("vector")), queries.withColumn("size", F.size("vector"))
-    parts = rows.groupBy(*group).agg(F.ceil(F.count("*") / PART).alias("parts"))
-    large = parts.filter("parts > 1")
-    part = F.pmod(F.xxhash64(F.element_at("ids", 1)), F.coalesce("parts", F.lit(1)))
-    dealt = rows.join(large, group, "left").withColumn("part", part).drop("parts")
-    asked = queries.join(parts, group).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
+    # Large buckets are few, one per PART vectors at most. Queries repeat their vectors for every bucket, so
+    # that side must never be the one that is broadcast.
+    large = F.broadcast(rows.groupBy(*group).agg(F.ceil(F.count("*") / PART).alias("parts")).filter("parts > 1"))
+    parts = F.coalesce("parts", F.lit(1).cast("long"))
+    dealt = rows.join(large, group, "left").withColumn("part", F.pmod(F.xxhash64(F.element_at("ids", 1)), parts)).drop("parts")
+    asked = queries.join(large, group, "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).drop("parts")
     group = [*group, "part"]
     found = asked.groupBy(*group).cogroup(dealt.groupBy(*group)).applyInArrow(
         _measure(k), "query_id long, vec_id long, score double")

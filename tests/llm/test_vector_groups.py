@@ -3,9 +3,11 @@
 import hashlib
 import math
 import random
+import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from catalink.llm import centroids, probing
 
@@ -93,3 +95,13 @@ def test_most_neighbours_are_found_among_many_vectors(spark, monkeypatch):
     right = {(q, i) for q in queries for i in np.argsort(((vectors - vectors[q]) ** 2).sum(axis=1))[1:11].tolist()}
     assert len(found) == len(right) == 800
     assert len(right & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(right)
+
+
+def test_searched_vectors_are_never_broadcast(spark, tmp_path, capsys):
+    vector = F.array(*[(F.col("id") % p).cast("double") for p in (7, 11, 13)])
+    rows = spark.range(200).select(F.array("id").alias("ids"), F.col("id").alias("query_id"), vector.alias("vector"), F.lit(1).cast("long").alias("bucket"))
+    rows.write.parquet(f"{tmp_path}/rows")
+    queries, rows = (spark.read.parquet(f"{tmp_path}/rows").drop(other) for other in ("ids", "query_id"))
+    probing._compared(queries, rows, 3).explain("formatted")
+    sent = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert sent and not any("vector" in columns for columns in sent)
