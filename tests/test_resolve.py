@@ -123,6 +123,16 @@ def test_hotels_equal_sequential(spark, seed):
         assert abs(r.confidence_score - e[2]) < 1e-6
 
 
+def test_only_matching_groups_are_kept(spark, monkeypatch):
+    monkeypatch.setattr(rh, "PIECE", 2)     # the one cell is compared in three pieces
+    names = ["grand solmere", "solmere grand", "grand solmere inn", "harbour view", "xyz"]
+    groups = spark.createDataFrame([(i, "FR", 5, 6, 7, n, "", i != 4) for i, n in enumerate(names)],
+                                   "group long, country_code string, _cx long, _cy long, _cz long, cn string, cs string, asks boolean")
+    found = {(r.asking, r.group) for r in rh._matching_groups(groups, _scratch(spark, "t-groups"), DEFAULT).collect()}
+    alike = {(a, b) for a in range(3) for b in range(3)}
+    assert found == alike | {(3, 3)}
+
+
 def test_city_feed_equals_sequential(spark, sf001):
     from catalink.plans.city_jobs import city_rows
     rows = city_rows(spark, sf001).select("ord", "key", "state_code", "country_code")
