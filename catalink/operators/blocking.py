@@ -1,10 +1,11 @@
 """Candidate generation by equi-joins on derived keys.
 
-* :func:`similar_keys` - exact trigram-Jaccard similarity join by prefix
-  filtering: every key keeps its rarest ``n - ceil(t n) + 1`` trigrams, two
-  keys can only reach the threshold when their prefixes share a trigram, so
-  an equi-join on (block, trigram) finds every qualifying pair; a length
-  filter and an integer verification follow. Nothing is approximate.
+* :func:`similar_keys` - exact trigram-Jaccard similarity join. Sets that reach
+  the threshold differ in few trigrams, at most ``d`` by their size. Dealt into
+  ``d + 2`` parts by hash, they agree in two whole parts at least, so an
+  equi-join on (block, two parts) finds every qualifying pair; a length filter
+  and an integer verification follow. Nothing is approximate, and keys that only
+  share common trigrams do not meet.
 * :func:`radius_pairs` - exact distance join on an earth-centred cube grid
   whose cells are as wide as the radius; a chord is never longer than its
   arc, so a pair within the radius lies in neighbouring cells. Poles and the
@@ -20,15 +21,21 @@ from pyspark.sql import functions as F
 from catalink.functions.geo import earth_distance_m, earth_xyz
 from catalink.functions.text import trigram_array
 
-def _prefixed(keys: DataFrame, block: list[str], freq: DataFrame, pct: int) -> DataFrame:
-    """(block, key, n, gram) for the prefix grams of each key."""
-    grams = keys.select(*block, "key", F.explode("grams").alias("gram"), F.size("grams").alias("n"))
-    ranked = grams.join(freq, "gram")
-    w = Window.partitionBy(*block, "key").orderBy("df", "gram")
-    prefix_len = F.col("n") - F.expr(f"cast(ceil({pct} * n / 100.0) as int)") + 1
-    return (ranked.withColumn("pos", F.row_number().over(w))
-                  .filter(F.col("pos") <= prefix_len)
-                  .select(*block, "key", "n", "gram"))
+
+def _signed(keys: DataFrame, block: list[str], pct: int) -> DataFrame:
+    """(block, key, n, sign) for every two parts of each key's trigrams."""
+    def parts(n):
+        return F.floor(n * (2 * (100 - pct)) / F.lit(100 + pct)).cast("int") + 2
+    n = F.size("grams")
+    # The larger set of a pair decides the number of parts, so a key is also dealt for all larger ones.
+    dealt = keys.select(*block, "key", n.alias("n"), F.transform("grams", lambda g: F.xxhash64(g)).alias("hashes"),
+                        F.explode(F.sequence(parts(n), parts(F.floor(n * 100 / F.lit(pct))))).alias("parts"))
+    part = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.struct(
+        i.alias("i"), F.xxhash64(F.filter("hashes", lambda h: F.pmod(h, F.col("parts")) == i)).alias("h")))
+    dealt = dealt.select(*block, "key", "n", "parts", part.alias("part"))
+    two = F.flatten(F.transform("part", lambda a: F.transform(
+        F.filter("part", lambda b: b["i"] > a["i"]), lambda b: F.xxhash64(F.col("parts"), a["i"], b["i"], a["h"], b["h"]))))
+    return dealt.select(*block, "key", "n", F.explode(two).alias("sign"))
 
 
 def with_grams(df: DataFrame, key: str = "key") -> DataFrame:
@@ -55,12 +62,9 @@ def similar_keys(left: DataFrame, right: DataFrame | None, block: list[str], pct
         return k.sparkSession.read.parquet(path)
     lk = keys(left, "keys_l")
     rk = lk if right is None else keys(right, "keys_r")
-    sides = lk.select("grams") if right is None else lk.select("grams").unionByName(rk.select("grams"))
-    freq = (sides.select(F.explode("grams").alias("gram"))
-                 .groupBy("gram").agg(F.count("*").alias("df")))
-    lp = _prefixed(lk, block, freq, pct)
-    rp = lp if right is None else _prefixed(rk, block, freq, pct)
-    cand = (lp.alias("l").join(rp.alias("r"), [*block, "gram"])
+    lp = _signed(lk, block, pct)
+    rp = lp if right is None else _signed(rk, block, pct)
+    cand = (lp.alias("l").join(rp.alias("r"), [*block, "sign"])
               .select(*[F.col(f"l.{b}").alias(b) for b in block],
                       F.col("l.key").alias("key_l"), F.col("r.key").alias("key_r"),
                       F.col("l.n").alias("n_l"), F.col("r.n").alias("n_r")))
