@@ -102,11 +102,31 @@ def _placed(rows: DataFrame) -> DataFrame:
         "positions", F.when(F.col("copies") > 0, positions).otherwise(F.array().cast("array<double>")))
 
 
+def _run(copies: DataFrame) -> DataFrame:
+    """``copies`` (with id, middle, size and the time ``at``) in training order: ``start`` counts the words before each."""
+    copies = copies.withColumn("part", F.floor(F.col("at") * (1 << SLICE_BITS)))
+    parts = copies.groupBy("part").agg(F.sum("size").alias("words"))
+    before = parts.select("part", (F.sum("words").over(Window.orderBy("part")) - F.col("words")).alias("before"))
+    line = Window.partitionBy("part").orderBy("at", "id", "source", "middle").rowsBetween(Window.unboundedPreceding, 0)
+    return copies.join(before, "part").withColumn("start", F.col("before") + F.sum("size").over(line) - F.col("size"))
+
+
 def planned(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """Per row: key, size, source_size, target, taken (words), copies and positions (one per copy)."""
-    return _placed(stored(_sized(docs, key, text, source), "mixture-sizes")).select(
-        F.col("id").alias(key), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
-        "copies", "positions")
+    """Per row: key, size, source_size, target, taken (words), copies, positions and starts (one per copy).
+
+    The mixture is laid out in training order; taken, copies and starts tell what it holds of each row.
+    """
+    rows = stored(_placed(stored(_sized(docs, key, text, source), "mixture-sizes")).select(
+        "id", "source", "middle", "size", "source_size", "target", "positions"), "mixture-plan")
+    # No two rows with words have the same middle in a source.
+    row = F.struct("source", "middle", "size").alias("row")
+    run = _run(rows.select("id", "source", "middle", "size", F.explode("positions").alias("at")))
+    held = run.groupBy(row).agg(F.sum("size").alias("taken"), F.count("*").cast("int").alias("copies"),
+                                F.array_sort(F.collect_list("start")).alias("starts"))
+    return rows.withColumn("row", row).join(held, "row", "left").select(
+        F.col("id").alias(key), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
+        F.coalesce("copies", F.lit(0)).alias("copies"), "positions",
+        F.coalesce("starts", F.array().cast("array<bigint>")).alias("starts"))
 
 
 def mixed(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:

@@ -76,6 +76,20 @@ def test_mixture_meets_its_targets(spark):
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in found.values())
 
 
+def test_mixture_is_laid_out_in_training_order(spark):
+    rng = random.Random(4)
+    rows = [(i, "w " * rng.randrange(0, 40), rng.choice("aabc")) for i in range(600)]
+    rows += rows[:20] + [(None, "w w w", None)] * 2     # repeated rows take up words of their own
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    run = []
+    for r in mixture.planned(docs).collect():
+        assert len(r.starts) == len(r.positions) == r.copies and r.taken == r.copies * r.size
+        run += zip(r.starts, r.positions, [r.size] * r.copies)
+    run.sort()
+    assert [start for start, _, _ in run] == [sum(n for _, _, n in run[:k]) for k in range(len(run))]
+    assert [at for _, at, _ in run] == sorted(at for _, at, _ in run)
+
+
 @pytest.mark.parametrize("slope", [-0.5, 0.0, 0.5])
 def test_positions_invert_the_schedule(spark, slope):
     from pyspark.sql import functions as F
