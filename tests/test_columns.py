@@ -60,6 +60,16 @@ def test_lenient_json(spark):
     assert rows[2].lat_state == "missing"
 
 
+def test_a_filter_on_coordinates_does_not_parse_again(spark):
+    df = spark.createDataFrame([(1, '{"latitude": 1.5}')], "msg_seq long, s string")
+    df = jsonx.with_coordinate(jsonx.with_object(df, "s", "p"), "p_obj", "latitude", 90.0, "lat")
+
+    def parses(rows):
+        return rows._jdf.queryExecution().optimizedPlan().toString().count("catalink-json-end")
+    kept = df.select("msg_seq", "lat").filter(F.col("lat").isNotNull())
+    assert kept.collect() == [(1, 1.5)] and 0 < parses(kept) <= parses(df.select("msg_seq", "lat"))
+
+
 def test_numbers(spark):
     df = spark.createDataFrame([("403.0",), ("abc",), (" -2.7 ",), ("1e3",), ("99999999999999999999",),
                                 ("",), (None,), ("NaN",), ("4 stars",)], "s string")
