@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from catalink.functions import jsonx
 from catalink.functions.geo import earth_distance_m, haversine_m
 from catalink.functions.numbers import decimal_double, truncated_long
-from catalink.functions.text import normalize_name, null_marker, passes, similarity, trigram_array, utrim
+from catalink.functions.text import match_key, normalize_name, null_marker, passes, similarity, trigram_array, utrim
 
 
 def test_trim_and_markers(spark):
@@ -26,6 +26,15 @@ def test_keys_and_trigrams(spark):
     assert rows[4].g == sorted(["  a", " ab", "abc", "bc "])
 
 
+def test_keys_of_other_scripts_need_no_python_step(spark, capsys):
+    # Names made up for the test: letters that stand for one or several ASCII ones, and some that stand for none.
+    names = ["Hôtel Zürich", "ﬁne ½ Ǆ", "Ｈｏｔｅｌ ㎏ 🆐 𝐀", "Москва 7", "İK", "", None]
+    keys = spark.createDataFrame([(n,) for n in names], "s string").select("s", normalize_name("s").alias("k"))
+    assert [(r.s, r.k) for r in keys.collect()] == [(n, match_key(n)) for n in names]
+    keys.explain()
+    assert "EvalPython" not in capsys.readouterr().out
+
+
 def test_similarity_integer_threshold(spark):
     df = spark.createDataFrame([("sanfranciscodelosromos", "sanfranciscodelosromo"),
                                 ("alexandria", "alexandra"), ("springfield", "springfield"),
