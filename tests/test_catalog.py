@@ -1,8 +1,13 @@
 """Loads append to a lasting catalog."""
 
+import threading
+
 import pytest
+from pyspark.sql import functions as F
 
+from catalink.operators.rounds import side_by_side
 from catalink.plans import catalog_jobs
+from catalink.sources.snapshots import CatalogStore
 from catalink.sources.tables import city_messages, hotel_messages, new_run_dir, read_table
 
 
@@ -53,3 +58,21 @@ def test_failed_load_leaves_the_old_version(spark, small):
         store.publish({"catalog_cities": store.read("catalog_cities").limit(1), "catalog_hotels": broken})
     assert store.current() == before
     assert store.read("catalog_cities").count() == read_table(spark, small, "catalog_cities").count()
+
+
+def test_independent_steps_run_at_the_same_time(spark):
+    met = threading.Barrier(2, timeout=60)
+
+    def rows(n):
+        met.wait()
+        return spark.range(n).count()
+    assert side_by_side(spark, lambda: rows(2), lambda: rows(3)) == [2, 3]
+
+
+def test_a_version_needs_all_its_tables(spark):
+    store = CatalogStore(spark, new_run_dir(spark, "t-catalog"))
+    with pytest.raises(Exception, match="unreadable"):
+        store.publish({"good": spark.range(3), "bad": spark.range(3).select(F.raise_error(F.lit("unreadable")).cast("int").alias("x"))})
+    assert store.current() is None
+    store.publish({"good": spark.range(3), "more": spark.range(4)})
+    assert (store.read("good").count(), store.read("more").count()) == (3, 4)
