@@ -54,7 +54,7 @@ def similar_keys(left: DataFrame, right: DataFrame | None, block: list[str], pct
     distinct keys are written there once, since every step reads them.
     """
     def keys(df, name):
-        k = with_grams(df.select(*block, "key").distinct()).filter(F.size("grams") > 0)
+        k = with_grams(df.select(*block, "key").filter(F.col("key") != "").distinct())
         if work is None:
             return k
         path = f"{work}/{name}"
